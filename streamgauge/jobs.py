@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
-from streamgauge.operators import profile
+from streamgauge.operators import approx, audits, followers, profile, reports
 from streamgauge.plans.profiles import PlatformRun
-from streamgauge.plans.refresh import publish_profiles, refresh_profiles
+from streamgauge.plans.refresh import publish_profiles, refresh_profiles, refresh_rows
 from streamgauge.sources.sinks import table_path
 from streamgauge.sources.tables import Sources, source_scan
 
@@ -183,3 +183,129 @@ def creator_profiles_afreeca_job(spark, sf_dir) -> DataFrame:
 def creator_profile_refresh_job(spark, sf_dir) -> DataFrame:
     """The scheduled run: Twitch then Afreeca, each replacing its own partition."""
     return refresh_profiles(_sources(spark, sf_dir), table_path(spark, PROFILE_TABLE), DEFAULT_AS_OF)
+
+
+# --- audits ---------------------------------------------------------------
+
+def orphan_polls_job(spark, sf_dir) -> DataFrame:
+    return audits.orphan_polls(_sources(spark, sf_dir))
+
+
+def repeated_polls_job(spark, sf_dir) -> DataFrame:
+    return audits.repeated_polls(_sources(spark, sf_dir))
+
+
+def unknown_categories_job(spark, sf_dir) -> DataFrame:
+    return audits.unknown_categories(_sources(spark, sf_dir))
+
+
+def shared_platform_accounts_job(spark, sf_dir) -> DataFrame:
+    return audits.shared_platform_accounts(_sources(spark, sf_dir).table("creator_info"))
+
+
+def source_quality_report_job(spark, sf_dir) -> DataFrame:
+    return audits.source_quality_report(_sources(spark, sf_dir))
+
+
+def tick_type_audit_job(spark, sf_dir) -> DataFrame:
+    return audits.tick_type_audit(_sources(spark, sf_dir).table("campaign_log"))
+
+
+def account_match_audit_job(spark, sf_dir) -> DataFrame:
+    return audits.account_match_audit(_sources(spark, sf_dir))
+
+
+def late_rows_report_job(spark, sf_dir) -> DataFrame:
+    return audits.late_rows_report(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def unknown_creator_activity_job(spark, sf_dir) -> DataFrame:
+    return audits.unknown_creator_activity(_sources(spark, sf_dir))
+
+
+def poll_quarantine_job(spark, sf_dir) -> DataFrame:
+    """Split the polls into quarantined and clean tables; return the quarantined rows."""
+    quarantined, clean = audits.poll_quarantine(_sources(spark, sf_dir))
+    quarantined.write.mode("overwrite").partitionBy("platform").parquet(table_path(spark, "poll_quarantine"))
+    clean.write.mode("overwrite").partitionBy("platform").parquet(table_path(spark, "clean_polls"))
+    return spark.read.parquet(table_path(spark, "poll_quarantine")).select(
+        "platform", "streamId", "viewer", "gameId", "time", "reason"
+    )
+
+
+def poll_gap_sessions_job(spark, sf_dir) -> DataFrame:
+    return audits.poll_gap_sessions(_sources(spark, sf_dir))
+
+
+def follower_response_quarantine_job(spark, sf_dir) -> DataFrame:
+    """Write unreadable responses to their own table; return them."""
+    responses = _sources(spark, sf_dir).table("follower_responses")
+    path = table_path(spark, "follower_response_quarantine")
+    followers.follower_response_quarantine(responses).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def follower_growth_job(spark, sf_dir) -> DataFrame:
+    return followers.follower_growth(_sources(spark, sf_dir).table("follower_responses"), DEFAULT_AS_OF)
+
+
+# --- reports --------------------------------------------------------------
+
+def category_audience_ranking_job(spark, sf_dir) -> DataFrame:
+    return reports.category_audience_ranking(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def hourly_audience_heatmap_job(spark, sf_dir) -> DataFrame:
+    return reports.hourly_audience_heatmap(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def streamer_activity_calendar_job(spark, sf_dir) -> DataFrame:
+    return reports.streamer_activity_calendar(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def creator_daily_exposure_job(spark, sf_dir) -> DataFrame:
+    return reports.creator_daily_exposure(_run(spark, sf_dir).cpm_ticks)
+
+
+def campaign_delivery_job(spark, sf_dir) -> DataFrame:
+    return reports.campaign_delivery(_run(spark, sf_dir).window_ticks)
+
+
+def audience_trend_weekly_job(spark, sf_dir) -> DataFrame:
+    run = _run(spark, sf_dir)
+    return reports.audience_trend_weekly(run.stream_stats, run.streams)
+
+
+def profile_leaderboard_job(spark, sf_dir) -> DataFrame:
+    return reports.profile_leaderboard(refresh_rows(_sources(spark, sf_dir), DEFAULT_AS_OF))
+
+
+def cross_platform_profiles_job(spark, sf_dir) -> DataFrame:
+    src = _sources(spark, sf_dir)
+    return reports.cross_platform_profiles(
+        PlatformRun(src, TWITCH, DEFAULT_AS_OF).profiles, PlatformRun(src, AFREECA, DEFAULT_AS_OF).profiles
+    )
+
+
+def cost_price_sweep_job(spark, sf_dir) -> DataFrame:
+    return reports.cost_price_sweep(refresh_rows(_sources(spark, sf_dir), DEFAULT_AS_OF))
+
+
+def content_market_summary_job(spark, sf_dir) -> DataFrame:
+    return reports.content_market_summary(refresh_rows(_sources(spark, sf_dir), DEFAULT_AS_OF))
+
+
+def approx_audience_quantiles_job(spark, sf_dir) -> DataFrame:
+    return approx.approx_audience_quantiles(_run(spark, sf_dir).samples)
+
+
+def approx_category_reach_job(spark, sf_dir) -> DataFrame:
+    return approx.approx_category_reach(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def approx_heavy_categories_job(spark, sf_dir) -> DataFrame:
+    return approx.approx_heavy_categories(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def follower_history_job(spark, sf_dir) -> DataFrame:
+    return followers.follower_history(_sources(spark, sf_dir).table("follower_responses"))

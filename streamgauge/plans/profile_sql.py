@@ -173,10 +173,9 @@ latest_response AS (
 ),
 response_count AS (
   SELECT streamerId,
-         CASE WHEN body IS NOT NULL AND json_valid(body)
-                   AND regexp_full_match(json_extract_string(body, '{json_path}'), '[0-9]+')
-              THEN TRY_CAST(json_extract_string(body, '{json_path}') AS BIGINT) END AS follower
-  FROM latest_response
+         CASE WHEN regexp_full_match(raw, '[0-9]+') THEN TRY_CAST(raw AS BIGINT) END AS follower
+  FROM (SELECT streamerId, CASE WHEN json_valid(body) THEN json_extract_string(body, '{json_path}') END AS raw
+        FROM latest_response)
 ),
 follower_counts AS (
   SELECT t.streamerId, coalesce(r.follower, 0)::BIGINT AS follower
