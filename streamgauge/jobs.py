@@ -9,13 +9,19 @@ and all jobs use the default run date, 2026-01-01 00:00:00.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
 from streamgauge.operators import approx, audits, followers, profile, reports
+from streamgauge.plans import maintenance
 from streamgauge.plans.profiles import PlatformRun
-from streamgauge.plans.refresh import publish_profiles, refresh_profiles, refresh_rows
-from streamgauge.sources.sinks import table_path
+from streamgauge.plans.refresh import publish_profiles, read_profile_table, refresh_profiles, refresh_rows
+from streamgauge.sources import snapshots
+from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
+from streamgauge.sources.sinks import materialize, replace_partitions, restart_root, table_path
 from streamgauge.sources.tables import Sources, source_scan
 
 PROFILE_TABLE = "creator_profiles"
@@ -309,3 +315,82 @@ def approx_heavy_categories_job(spark, sf_dir) -> DataFrame:
 
 def follower_history_job(spark, sf_dir) -> DataFrame:
     return followers.follower_history(_sources(spark, sf_dir).table("follower_responses"))
+
+
+# --- snapshots, sinks and history -----------------------------------------
+
+def _snapshot_root(spark) -> str:
+    return table_path(spark, "snapshots")
+
+
+def samples_snapshot_write_job(spark, sf_dir) -> DataFrame:
+    """Write the Twitch samples and impressions snapshots; return the samples read back."""
+    run = _run(spark, sf_dir, TWITCH)
+    root = _snapshot_root(spark)
+    snapshots.write_samples_snapshot(run.samples, f"{root}/samples", "twitch")
+    return snapshots.read_samples_snapshot(spark, f"{root}/samples", "twitch")
+
+
+def impressions_snapshot_write_job(spark, sf_dir) -> DataFrame:
+    """Write the Twitch impressions snapshot; return it read back."""
+    run = _run(spark, sf_dir, TWITCH)
+    root = _snapshot_root(spark)
+    snapshots.write_impressions_snapshot(run.impressions, f"{root}/impressions", "twitch")
+    return snapshots.read_impressions_snapshot(spark, f"{root}/impressions", "twitch")
+
+
+def snapshot_replay_profiles_job(spark, sf_dir) -> DataFrame:
+    """Snapshot the Twitch working tables, then rebuild the profiles from the snapshots."""
+    run = _run(spark, sf_dir, TWITCH)
+    root = _snapshot_root(spark)
+    maintenance.write_snapshots(run, root)
+    return maintenance.replay_profiles(spark, run.sources, root, TWITCH, DEFAULT_AS_OF, out=f"{root}/replayed_profiles")
+
+
+def profile_replace_sink_job(spark, sf_dir) -> DataFrame:
+    """Publish last week's Twitch profile, then replace it with this run's; return the table."""
+    src = _sources(spark, sf_dir)
+    path = table_path(spark, PROFILE_TABLE)
+    maintenance.replace_profile_table(src, path, TWITCH, maintenance.days_before(DEFAULT_AS_OF, 7))
+    maintenance.replace_profile_table(src, path, TWITCH, DEFAULT_AS_OF)
+    return read_profile_table(spark, path, "twitch")
+
+
+def profile_merge_upsert_job(spark, sf_dir) -> DataFrame:
+    """Build a standing store from last week's run, upsert this run into it; return the store."""
+    src = _sources(spark, sf_dir)
+    path = table_path(spark, "profile_store")
+    standing = refresh_rows(src, maintenance.days_before(DEFAULT_AS_OF, 7)).withColumn("updated", F.lit(False))
+    replace_partitions(materialize(standing), path, ["platform"])
+    maintenance.upsert_profile_store(spark, path, refresh_rows(src, DEFAULT_AS_OF))
+    return spark.read.schema(f"updated boolean, {PROFILE_SCHEMA}, platform string").parquet(path).select(
+        "platform", "updated", *PROFILE_COLUMNS
+    )
+
+
+def profile_change_log_job(spark, sf_dir) -> DataFrame:
+    src = _sources(spark, sf_dir)
+    return maintenance.profile_change_log(
+        refresh_rows(src, maintenance.days_before(DEFAULT_AS_OF, 7)), refresh_rows(src, DEFAULT_AS_OF)
+    )
+
+
+def unified_polls_job(spark, sf_dir) -> DataFrame:
+    """Land both platforms' polls partitioned by platform and day; return the landed table."""
+    path = table_path(spark, "unified_polls")
+    maintenance.land_unified_polls(maintenance.unified_polls(_sources(spark, sf_dir)), path)
+    return maintenance.read_unified_polls(spark, path)
+
+
+def profile_backfill_job(spark, sf_dir) -> DataFrame:
+    """Recompute the profile history for the default run dates; return the history table."""
+    path = table_path(spark, "profile_history")
+    maintenance.profile_backfill(_sources(spark, sf_dir), path)
+    return maintenance.read_profile_history(spark, path)
+
+
+def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
+    """The restartable two-platform run; restart points are keyed by input folder and run date."""
+    key = hashlib.sha1(sf_dir.rstrip("/").encode()).hexdigest()[:16]
+    run_dir = f"{restart_root(spark)}/profile_refresh/{key}/{DEFAULT_AS_OF:%Y%m%dT%H%M%S}"
+    return maintenance.checkpointed_refresh(_sources(spark, sf_dir), run_dir, table_path(spark, PROFILE_TABLE))

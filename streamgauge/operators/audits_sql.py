@@ -207,3 +207,7 @@ SELECT platform, streamerId, follower, fetchedAt AS valid_from,
        lead(fetchedAt) OVER (PARTITION BY platform, streamerId ORDER BY fetchedAt, responseId) AS valid_to
 FROM changes
 """
+
+UNIFIED_POLLS_SQL = f"""WITH {_POLLS}
+SELECT platform, streamId, viewer, gameId, time, CAST(time AS DATE) AS day FROM polls
+"""

@@ -219,8 +219,9 @@ _PLATFORM_NAMES = {
 }
 
 
-def _chain(platform: str) -> str:
-    names = dict(_PLATFORM_NAMES[platform], cutoff=ORACLE_CUTOFF, as_of=ORACLE_AS_OF)
+def _chain(platform: str, as_of: str = "2026-01-01 00:00:00") -> str:
+    as_of_sql = f"TIMESTAMP '{as_of}'"
+    names = dict(_PLATFORM_NAMES[platform], cutoff=f"({as_of_sql} - INTERVAL 1 MONTH)", as_of=as_of_sql)
     body = _TARGETS.format(**names)
     body += _TWITCH_SAMPLES if platform == "twitch" else _AFREECA_SAMPLES
     body += _METRICS.format(**names)
@@ -290,3 +291,54 @@ PROFILE_REFRESH_SQL = (
     "SELECT 'twitch' AS platform, * FROM (" + TWITCH_PROFILES_SQL + ") "
     "UNION ALL SELECT 'afreeca' AS platform, * FROM (" + AFREECA_PROFILES_SQL + ")"
 )
+
+
+def profile_refresh_sql(as_of: str) -> str:
+    """Both platforms' profiles for one run date ('YYYY-MM-DD HH:MM:SS')."""
+    return (
+        f"SELECT 'twitch' AS platform, * FROM ({_chain('twitch', as_of)} SELECT {PROFILE_COLUMNS_SQL} FROM complete_profiles) "
+        f"UNION ALL SELECT 'afreeca' AS platform, * FROM ({_chain('afreeca', as_of)} SELECT {PROFILE_COLUMNS_SQL} "
+        "FROM complete_profiles)"
+    )
+
+
+# Profiles of the run one week before the default run date.
+PREVIOUS_WEEK_REFRESH_SQL = profile_refresh_sql("2025-12-25 00:00:00")
+
+PROFILE_MERGE_UPSERT_SQL = f"""
+WITH cur AS ({PROFILE_REFRESH_SQL}), prev AS ({PREVIOUS_WEEK_REFRESH_SQL})
+SELECT platform, true AS updated, {PROFILE_COLUMNS_SQL} FROM cur
+UNION ALL
+SELECT platform, false AS updated, {PROFILE_COLUMNS_SQL} FROM prev p
+WHERE NOT EXISTS (SELECT 1 FROM cur c WHERE c.platform = p.platform AND c.creatorId = p.creatorId)
+"""
+
+_COMPARED = sorted(c.strip() for c in PROFILE_COLUMNS_SQL.split(",") if c.strip() != "creatorId")
+
+PROFILE_CHANGE_LOG_SQL = f"""
+WITH cur AS ({PROFILE_REFRESH_SQL}), prev AS ({PREVIOUS_WEEK_REFRESH_SQL}),
+both_runs AS (
+  SELECT coalesce(c.platform, p.platform) AS platform, coalesce(c.creatorId, p.creatorId) AS creatorId,
+         p.creatorId IS NOT NULL AS in_prev, c.creatorId IS NOT NULL AS in_cur,
+         list_filter([{", ".join(f"CASE WHEN p.{x} IS DISTINCT FROM c.{x} THEN '{x}' END" for x in _COMPARED)}], lambda v: v IS NOT NULL) AS diffs
+  FROM prev p FULL OUTER JOIN cur c ON c.platform = p.platform AND c.creatorId = p.creatorId
+)
+SELECT platform, creatorId,
+       CASE WHEN NOT in_prev THEN 'added' WHEN NOT in_cur THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN in_prev AND in_cur THEN list_sort(diffs) ELSE []::VARCHAR[] END AS changed_columns
+FROM both_runs
+WHERE NOT in_prev OR NOT in_cur OR len(diffs) > 0
+"""
+
+# Run dates of the default profile history.
+BACKFILL_DATES_SQL = (
+    "2025-12-08 00:00:00",
+    "2025-12-15 00:00:00",
+    "2025-12-22 00:00:00",
+    "2025-12-29 00:00:00",
+    "2026-01-01 00:00:00",
+)
+
+PROFILE_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT TIMESTAMP '{d}' AS as_of, * FROM ({profile_refresh_sql(d)})" for d in BACKFILL_DATES_SQL
+)

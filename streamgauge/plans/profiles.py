@@ -188,7 +188,11 @@ class PlatformRun:
 
     @cached_property
     def followers(self) -> DataFrame:
-        return followers.follower_counts(self.targets, self.sources.table("follower_responses"), self.spec, self.as_of)
+        # Target accounts are read from the impressions stage, which carries one
+        # row per target creator, so a replay from snapshots needs no tick table.
+        return followers.follower_counts(
+            self.impressions, self.sources.table("follower_responses"), self.spec, self.as_of
+        )
 
     @cached_property
     def follower_fetch_list(self) -> DataFrame:

@@ -93,3 +93,29 @@ def write_jdbc_replace(df: DataFrame, url: str, table: str, properties: dict, ba
         writer = writer.option(k, v)
     writer.save()
     return True
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def restart_root(spark: SparkSession) -> str:
+    """A stable folder for restart points: ``spark.checkpoint.dir`` itself.
+
+    The context's own checkpoint folder carries a per-application suffix, so
+    restart points live beside it, where a new application finds them again.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    current = checkpoint_dir(spark).rstrip("/")
+    return current.rsplit("/", 1)[0]
