@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
 from streamgauge.operators import approx, audits, followers, profile, reports
+from streamgauge.operators import samples as samples_ops
 from streamgauge.plans import maintenance
 from streamgauge.plans.profiles import PlatformRun
 from streamgauge.plans.refresh import publish_profiles, read_profile_table, refresh_profiles, refresh_rows
 from streamgauge.sources import snapshots
 from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
-from streamgauge.sources.sinks import materialize, replace_partitions, restart_root, table_path
+from streamgauge.sources.sinks import materialize, replace_partitions, restart_root, stream_path, table_path
 from streamgauge.sources.tables import Sources, source_scan
+from streamgauge.streaming import jobs as stream_jobs
 
 PROFILE_TABLE = "creator_profiles"
 
@@ -391,6 +393,65 @@ def profile_backfill_job(spark, sf_dir) -> DataFrame:
 
 def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
     """The restartable two-platform run; restart points are keyed by input folder and run date."""
-    key = hashlib.sha1(sf_dir.rstrip("/").encode()).hexdigest()[:16]
+    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, PROFILE_TABLE)}"
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     run_dir = f"{restart_root(spark)}/profile_refresh/{key}/{DEFAULT_AS_OF:%Y%m%dT%H%M%S}"
     return maintenance.checkpointed_refresh(_sources(spark, sf_dir), run_dir, table_path(spark, PROFILE_TABLE))
+
+
+# --- streaming ------------------------------------------------------------
+
+def _stream_dirs(spark, sf_dir: str, name: str) -> tuple[str, str]:
+    """(output table, checkpoint folder) of a streaming job over one input folder."""
+    # State belongs to one input folder and one output table: key it by both.
+    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, 'streaming')}"
+    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
+    return table_path(spark, f"streaming/{key}/{name}"), f"{restart_root(spark)}/streaming/{key}/{name}"
+
+
+def _stream_of(spark, sf_dir: str, table: str):
+    return stream_jobs.read_stream(spark, stream_path(spark, f"{sf_dir.rstrip('/')}/{table}.parquet"), table)
+
+
+def streaming_ad_tick_counts_job(spark, sf_dir) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, sf_dir, "ad_tick_counts")
+    stream_jobs.ad_tick_counts_stream(_stream_of(spark, sf_dir, "campaign_log"), table, ckpt, DEFAULT_AS_OF)
+    return spark.read.schema("creatorId string, ticks bigint").parquet(table)
+
+
+def streaming_daily_clicks_job(spark, sf_dir) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, sf_dir, "daily_clicks")
+    stream_jobs.daily_clicks_stream(_stream_of(spark, sf_dir, "tracking"), table, ckpt, DEFAULT_AS_OF)
+    return spark.read.schema("creatorId string, clicks bigint, day date").parquet(table).select("creatorId", "day", "clicks")
+
+
+def streaming_stream_stats_job(spark, sf_dir) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, sf_dir, "stream_stats")
+    streams = samples_ops.broadcasts(_sources(spark, sf_dir), TWITCH)
+    stream_jobs.stream_stats_stream(_stream_of(spark, sf_dir, "twitch_stream_detail"), streams, table, ckpt)
+    return stream_jobs.read_stream_stats(spark, table)
+
+
+def streaming_concurrent_audience_job(spark, sf_dir) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, sf_dir, "concurrent_audience")
+    polls = stream_jobs.shared_poll_stream(
+        {
+            "twitch": _stream_of(spark, sf_dir, "twitch_stream_detail"),
+            "afreeca": _stream_of(spark, sf_dir, "afreeca_broad_detail"),
+        }
+    )
+    stream_jobs.concurrent_audience_stream(polls, table, ckpt)
+    return stream_jobs.concurrent_audience(spark, table)
+
+
+def streaming_latest_followers_job(spark, sf_dir) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, sf_dir, "latest_followers")
+    stream_jobs.latest_followers_stream(_stream_of(spark, sf_dir, "follower_responses"), table, ckpt)
+    return stream_jobs.read_latest_followers(spark, table)
+
+
+def incremental_samples_append_job(spark, sf_dir) -> DataFrame:
+    table, ckpt = _stream_dirs(spark, sf_dir, "twitch_samples")
+    polls = _stream_of(spark, sf_dir, "twitch_stream_detail")
+    stream_jobs.incremental_samples(_sources(spark, sf_dir), polls, table, ckpt, TWITCH, DEFAULT_AS_OF)
+    return stream_jobs.read_incremental_samples(spark, table)

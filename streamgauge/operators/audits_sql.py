@@ -211,3 +211,29 @@ FROM changes
 UNIFIED_POLLS_SQL = f"""WITH {_POLLS}
 SELECT platform, streamId, viewer, gameId, time, CAST(time AS DATE) AS day FROM polls
 """
+
+STREAMING_STREAM_STATS_SQL = """
+SELECT s.streamerId, p.streamId, avg(p.viewer) AS viewer, max(p.viewer) AS peakview, count(*)::BIGINT AS polls,
+       max(p.time) AS last_time
+FROM twitch_stream_detail p JOIN twitch_stream s ON s.streamId = p.streamId
+GROUP BY s.streamerId, p.streamId
+"""
+
+STREAMING_CONCURRENT_AUDIENCE_SQL = f"""WITH {_POLLS},
+cells AS (
+  SELECT platform, date_trunc('hour', time) + to_minutes(CAST(minute(time) // 10 * 10 AS BIGINT)) AS window_start,
+         streamId, count(*) AS polls, avg(viewer) AS mean_viewer
+  FROM polls GROUP BY ALL
+)
+SELECT platform, window_start, count(*)::BIGINT AS broadcasts, sum(mean_viewer) AS audience, sum(polls)::BIGINT AS polls
+FROM cells GROUP BY platform, window_start
+"""
+
+STREAMING_LATEST_FOLLOWERS_SQL = f"""WITH {FOLLOWER_READABLE_CTE},
+latest AS (
+  SELECT * FROM judged
+  QUALIFY row_number() OVER (PARTITION BY platform, streamerId ORDER BY fetchedAt DESC, responseId DESC) = 1
+)
+SELECT platform, streamerId, CASE WHEN reason IS NULL THEN TRY_CAST(raw AS BIGINT) ELSE 0 END AS follower, fetchedAt
+FROM latest
+"""

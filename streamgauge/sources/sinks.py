@@ -119,3 +119,17 @@ def restart_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = checkpoint_dir(spark).rstrip("/")
     return current.rsplit("/", 1)[0]
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: the folder itself, or a one-file glob for a single file."""
+    if is_directory(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"

@@ -1,0 +1,41 @@
+"""Idempotent micro-batch upserts into partitioned parquet tables.
+
+A batch carries the newest version of some keys. Only the partitions the
+batch touches are read (dynamic partition pruning on the semi join), merged
+with the batch and swapped back in with a dynamic partition overwrite, so
+replaying a batch after a restart rewrites the same partitions with the same
+rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamgauge.sources.sinks import materialize, path_exists, replace_partitions
+
+
+def bucket(cols: list[str], buckets: int) -> F.Column:
+    """A stable partition bucket of the key, for tables without a natural partition."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def upsert_batch(batch: DataFrame, path: str, keys: list[str], partition_by: list[str], schema: str) -> None:
+    """Replace the rows of ``batch``'s keys in the table at ``path``; keep all other rows."""
+    spark = batch.sparkSession
+    batch = materialize(batch)
+    if batch.isEmpty():
+        return
+    if path_exists(spark, path):
+        touched = batch.select(*partition_by).distinct()
+        old = spark.read.schema(schema).parquet(path).join(touched, partition_by, "left_semi")
+        kept = old.join(batch.select(*keys), keys, "left_anti")
+        merged = materialize(kept.unionByName(batch.select(*kept.columns)))
+    else:
+        merged = batch
+    replace_partitions(merged, path, partition_by)
+
+
+def overwrite_batch(batch: DataFrame, path: str) -> None:
+    """Publish a batch that holds the full current result (complete output mode)."""
+    batch.write.mode("overwrite").parquet(path)
