@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
-from streamgauge.operators import approx, audits, followers, profile, reports
+from streamgauge.operators import approx, audits, followers, graph, profile, reports
 from streamgauge.operators import samples as samples_ops
 from streamgauge.plans import maintenance
 from streamgauge.plans.profiles import PlatformRun
@@ -455,3 +455,7 @@ def incremental_samples_append_job(spark, sf_dir) -> DataFrame:
     polls = _stream_of(spark, sf_dir, "twitch_stream_detail")
     stream_jobs.incremental_samples(_sources(spark, sf_dir), polls, table, ckpt, TWITCH, DEFAULT_AS_OF)
     return stream_jobs.read_incremental_samples(spark, table)
+
+
+def shared_account_groups_job(spark, sf_dir) -> DataFrame:
+    return graph.shared_account_groups(_sources(spark, sf_dir).table("creator_info"))

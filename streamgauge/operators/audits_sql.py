@@ -237,3 +237,22 @@ latest AS (
 SELECT platform, streamerId, CASE WHEN reason IS NULL THEN TRY_CAST(raw AS BIGINT) ELSE 0 END AS follower, fetchedAt
 FROM latest
 """
+
+# Connected components by a recursive closure over creator-to-creator links.
+SHARED_ACCOUNT_GROUPS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT creatorId, 'twitch:' || creatorTwitchOriginalId AS node FROM creator_info
+  WHERE creatorTwitchOriginalId IS NOT NULL AND creatorTwitchOriginalId <> ''
+  UNION
+  SELECT DISTINCT creatorId, 'afreeca:' || afreecaId FROM creator_info WHERE afreecaId IS NOT NULL AND afreecaId <> ''
+),
+links AS (SELECT DISTINCT a.creatorId AS src, b.creatorId AS dst FROM edges a JOIN edges b ON a.node = b.node),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
+),
+groups AS (SELECT src AS creatorId, min(dst) AS group_id FROM reach GROUP BY src)
+SELECT creatorId, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size
+FROM groups QUALIFY count(*) OVER (PARTITION BY group_id) >= 2
+"""

@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +45,28 @@ class PlatformRun:
     given_impressions: DataFrame | None = None
     given_samples: DataFrame | None = None
 
+    keep_shared: bool = True
+
     def __post_init__(self):
         self.platform = platform_spec(self.platform)
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a stage read by several later stages (memory, spilling to disk).
+
+        A lost executor's blocks are recomputed from lineage. ``release``
+        frees them once the run's results are written.
+        """
+        if not self.keep_shared:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     @property
     def spec(self) -> PlatformSpec:
@@ -66,7 +87,9 @@ class PlatformRun:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return targets.target_creators(self.tick_counts, self.sources.table("creator_info"), self.spec)
+        # Read by the impressions, the broadcast semi join and the follower
+        # lookup: kept once per run instead of rescanning the tick log.
+        return self._keep(targets.target_creators(self.tick_counts, self.sources.table("creator_info"), self.spec))
 
     @cached_property
     def impressions(self) -> DataFrame:
@@ -106,8 +129,10 @@ class PlatformRun:
         if self.given_rollup is not None:
             return self.given_rollup
         if self.given_samples is not None:
-            return samples.rollup_samples(self.given_samples)
-        return samples.poll_rollup(self.streams, self.polls, self.categories, self.spec)
+            return self._keep(samples.rollup_samples(self.given_samples))
+        # Every metric reads the rollup, each with its own column pruning, so
+        # without keeping it the polls would be scanned once per metric.
+        return self._keep(samples.poll_rollup(self.streams, self.polls, self.categories, self.spec))
 
     # --- metrics -----------------------------------------------------------
     @cached_property
