@@ -25,6 +25,7 @@ from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 from streamgauge.sources.sinks import materialize, replace_partitions, restart_root, stream_path, table_path
 from streamgauge.sources.tables import Sources, source_scan
 from streamgauge.streaming import jobs as stream_jobs
+from streamgauge.version import code_fingerprint
 
 PROFILE_TABLE = "creator_profiles"
 
@@ -393,7 +394,7 @@ def profile_backfill_job(spark, sf_dir) -> DataFrame:
 
 def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
     """The restartable two-platform run; restart points are keyed by input folder and run date."""
-    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, PROFILE_TABLE)}"
+    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, PROFILE_TABLE)}|{code_fingerprint()}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     run_dir = f"{restart_root(spark)}/profile_refresh/{key}/{DEFAULT_AS_OF:%Y%m%dT%H%M%S}"
     return maintenance.checkpointed_refresh(_sources(spark, sf_dir), run_dir, table_path(spark, PROFILE_TABLE))
@@ -404,7 +405,7 @@ def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
 def _stream_dirs(spark, sf_dir: str, name: str) -> tuple[str, str]:
     """(output table, checkpoint folder) of a streaming job over one input folder."""
     # State belongs to one input folder and one output table: key it by both.
-    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, 'streaming')}"
+    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, 'streaming')}|{code_fingerprint()}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return table_path(spark, f"streaming/{key}/{name}"), f"{restart_root(spark)}/streaming/{key}/{name}"
 

@@ -38,75 +38,104 @@ def category_share(counts: DataFrame) -> DataFrame:
     ).withColumn("percent", r2(F.col("share")))
 
 
-def _walk_order():
-    return Window.partitionBy("streamerId").orderBy(F.desc("polls"), F.asc("gameId"))
+def _label(kr: F.Column, name: F.Column) -> F.Column:
+    """The Korean name unless null or empty, else the category name."""
+    return F.when(kr.isNull() | (kr == F.lit("")), name).otherwise(kr)
+
+
+def category_entry() -> F.Column:
+    """A kept category as an array element; sorting puts polls descending, then gameId."""
+    return F.struct(
+        (-F.col("polls")).alias("neg_polls"),
+        F.col("gameId"),
+        F.col("polls"),
+        F.col("gameName"),
+        F.col("gameNameKr"),
+    )
 
 
-def _label() -> F.Column:
-    kr = F.col("gameNameKr")
-    return F.when(kr.isNull() | (kr == F.lit("")), F.col("gameName")).otherwise(kr)
+_LEADING_TYPE = "array<struct<rank:int,gameId:string,label:string,share:double,percent:double>>"
 
 
-def ranked_categories(share: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Category shares in walk order with a ``leading`` flag.
+def walk(categories: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
+    """The leading categories of one streamer, from its array of kept categories.
 
-    The walk stops before the first percent under the floor, or after the row
-    that takes the running sum above the coverage. Percents fall along the
-    order, so both conditions hold on a prefix and a row is leading exactly
-    when its percent reaches the floor and the sum of the earlier percents
-    (added left to right) has not passed the coverage.
+    Categories are walked by polls descending, ties by gameId. The walk stops
+    before the first percent under the floor, or after the entry that takes
+    the running sum of percents above the coverage. Percents fall along the
+    order, so an entry leads exactly when its percent reaches the floor and
+    the sum of the earlier percents (double addition, left to right) has not
+    passed the coverage. The array holds at most one entry per category of the
+    dictionary, however many polls the streamer has.
     """
-    order = _walk_order()
-    prior = F.sum("percent").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return share.select(
-        "*",
-        F.row_number().over(order).alias("rank"),
-        _label().alias("label"),
-        (
-            (F.col("percent") >= F.lit(config.min_category_share))
-            & (F.coalesce(prior, F.lit(0.0)) <= F.lit(config.category_coverage))
-        ).alias("leading"),
+    ordered = F.array_sort(categories)
+    total = F.aggregate(ordered, F.lit(0).cast("long"), lambda acc, x: acc + x["polls"])
+    shares = F.transform(
+        ordered,
+        lambda x, i: F.struct(
+            (i + F.lit(1)).cast("int").alias("rank"),
+            x["gameId"].alias("gameId"),
+            _label(x["gameNameKr"], x["gameName"]).alias("label"),
+            (x["polls"] / total).alias("share"),
+            r2(x["polls"] / total).alias("percent"),
+        ),
     )
+    start = F.struct(F.lit(0.0).alias("sum"), F.array().cast(_LEADING_TYPE).alias("kept"))
 
+    def step(acc, x):
+        leads = (x["percent"] >= F.lit(config.min_category_share)) & (acc["sum"] <= F.lit(config.category_coverage))
+        return F.struct(
+            (acc["sum"] + x["percent"]).alias("sum"),
+            F.when(leads, F.array_append(acc["kept"], x)).otherwise(acc["kept"]).alias("kept"),
+        )
 
-def leading_categories(share: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per leading category: streamerId, rank, gameId, label, percent."""
-    return (
-        ranked_categories(share, config)
-        .where("leading")
-        .select("streamerId", F.col("rank").cast("int").alias("rank"), "gameId", "label", "percent")
-    )
+    return F.aggregate(shares, start, step)["kept"]
 
 
-def content_entries(share: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per streamer: chart entries (leading categories, then the remainder).
+def chart_entries(leading: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
+    """Chart entries: the leading categories in order, then always the remainder.
 
-    Leading rows are collected conditionally, so a streamer with no leading
-    category still gets its remainder entry. At most 1 / floor entries are
-    collected per streamer.
+    The remainder is r2((100 - s * 100) / 100) with s the double sum of the
+    kept percents; it may be 0.0 or slightly negative.
     """
-    ranked = ranked_categories(share, config)
-    entry = F.struct(F.col("rank"), F.col("label").alias("gameName"), F.col("percent"))
-    grouped = ranked.groupBy("streamerId").agg(
-        F.array_sort(F.collect_list(F.when(F.col("leading"), entry))).alias("ranked")
-    )
-    kept = F.transform("ranked", lambda e: F.struct(e["gameName"].alias("gameName"), e["percent"].alias("percent")))
-    covered = F.aggregate("ranked", F.lit(0.0), lambda acc, e: acc + e["percent"])
+    kept = F.transform(leading, lambda e: F.struct(e["label"].alias("gameName"), e["percent"].alias("percent")))
+    covered = F.aggregate(leading, F.lit(0.0), lambda acc, e: acc + e["percent"])
     other = F.struct(
         F.lit(config.other_label).alias("gameName"),
         r2((F.lit(100.0) - covered * F.lit(100.0)) / F.lit(100.0)).alias("percent"),
     )
-    return grouped.select("streamerId", F.concat(kept, F.array(other)).alias("entries"))
+    return F.concat(kept, F.array(other))
+
+
+def chart_json(entries: F.Column) -> F.Column:
+    """Compact JSON ``{"data":[{"gameName","percent"},...]}``; a null label prints null."""
+    return F.to_json(F.struct(entries.alias("data")), {"ignoreNullFields": "false"})
+
+
+def categories_per_streamer(counts: DataFrame) -> DataFrame:
+    """Each streamer's kept categories as one array (bounded by the dictionary)."""
+    return counts.groupBy("streamerId").agg(F.collect_list(category_entry()).alias("categories"))
+
+
+def leading_categories(counts: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per leading category: streamerId, rank, gameId, label, percent."""
+    return (
+        categories_per_streamer(counts)
+        .select("streamerId", F.explode(walk(F.col("categories"), config)).alias("e"))
+        .select("streamerId", "e.rank", "e.gameId", "e.label", "e.percent")
+    )
+
+
+def content_entries(counts: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per streamer with a kept category: the chart entries."""
+    return categories_per_streamer(counts).select(
+        "streamerId", chart_entries(walk(F.col("categories"), config), config).alias("entries")
+    )
 
 
 def content_graph(entries: DataFrame) -> DataFrame:
     """``contentsGraphData``: compact JSON ``{"data":[{"gameName","percent"},...]}``."""
-    return entries.select(
-        "streamerId",
-        F.to_json(F.struct(F.col("entries").alias("data")), {"ignoreNullFields": "false"}).alias(
-            "contentsGraphData"
-        ),
-    )
+    return entries.select("streamerId", chart_json(F.col("entries")).alias("contentsGraphData"))
 
 
 def main_content(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import ProfileConfig
-from streamgauge.functions import r0
+from streamgauge.functions import r0, r2
 from streamgauge.sources.schemas import PROFILE_COLUMNS
 
 DEFAULT_CONFIG = ProfileConfig()
@@ -69,6 +69,47 @@ def assemble_profile(
     )
 
 
+def assemble_from_features(
+    impressions: DataFrame,
+    features: DataFrame,
+    ctr: DataFrame,
+    followers: DataFrame,
+    config: ProfileConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """The wide profile row per exposed creator from the fused per-streamer features.
+
+    Exposure is computed on the joined row (ad hours over the streamer's
+    broadcast hours, kept above the minimum, then capped), then the creator's
+    ctr and the account's followers are attached; missing matches stay null.
+    """
+    rip_raw = r2(F.col("impression_time") / F.col("broad_time"))
+    exposed = (
+        impressions.join(features, "streamerId", "inner")
+        .withColumn("rip_raw", rip_raw)
+        .where(F.col("rip_raw") > F.lit(config.min_exposure_exclusive))
+        .withColumn("rip", F.least(F.col("rip_raw"), F.lit(config.max_exposure)))
+    )
+    wide = exposed.join(ctr, "creatorId", "left").join(
+        followers.select("streamerId", F.col("follower").alias("followers")), "streamerId", "left"
+    )
+    return wide.select(
+        "streamerId",
+        "followers",
+        "ctr",
+        "airtime",
+        "viewer",
+        impression_estimate(config).alias("impression"),
+        cost_estimate(config.price, config).alias("cost"),
+        "content",
+        "openHour",
+        "timeGraphData",
+        "contentsGraphData",
+        "peakview",
+        "rip",
+        "creatorId",
+    )
+
+
 def estimated_impressions(assembled: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
     """Impressions per broadcast for rows with airtime, viewer and rip."""
     return assembled.where(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgauge.config import ProfileConfig
-from streamgauge.functions import daypart, daypart_order, r2
+from streamgauge.functions import DAYPART_LABELS, daypart, daypart_order, r2
 
 DEFAULT_CONFIG = ProfileConfig()
 
@@ -25,18 +25,56 @@ def hour_intensity(hours: DataFrame) -> DataFrame:
     return hours.select("streamerId", "hour", r2(F.col("polls") / busiest).alias("sumtime"))
 
 
-def time_graph(intensity: DataFrame) -> DataFrame:
-    """``timeGraphData``: hours with polls in the order 6..23, 0..5, as compact JSON."""
-    entry = F.struct(
-        F.pmod(F.col("hour") - F.lit(6), F.lit(24)).alias("slot"),
-        F.col("hour").alias("hours"),
-        F.col("sumtime"),
+def hour_entry() -> F.Column:
+    """An hour with polls as an array element; sorting puts 6 first and 5 last."""
+    return F.struct(
+        F.pmod(F.col("hour") - F.lit(6), F.lit(24)).alias("slot"), F.col("hour"), F.col("polls")
     )
-    grouped = intensity.groupBy("streamerId").agg(F.array_sort(F.collect_list(entry)).alias("slots"))
-    data = F.transform("slots", lambda e: F.struct(e["hours"].alias("hours"), e["sumtime"].alias("sumtime")))
-    return grouped.select(
-        "streamerId", F.to_json(F.struct(data.alias("data")), {"ignoreNullFields": "false"}).alias("timeGraphData")
+
+
+def hours_json(hours: F.Column) -> F.Column:
+    """``{"data":[{"hours":h,"sumtime":x},...]}`` from an array of hour entries (at most 24).
+
+    ``sumtime`` = r2(polls / polls of the busiest hour); hours without polls
+    are absent.
+    """
+    ordered = F.array_sort(hours)
+    busiest = F.array_max(F.transform(ordered, lambda e: e["polls"]))
+    data = F.transform(
+        ordered, lambda e: F.struct(e["hour"].alias("hours"), r2(e["polls"] / busiest).alias("sumtime"))
     )
+    return F.to_json(F.struct(data.alias("data")), {"ignoreNullFields": "false"})
+
+
+def time_graph(hours: DataFrame) -> DataFrame:
+    """``timeGraphData`` per streamer from its hour counts."""
+    grouped = hours.groupBy("streamerId").agg(F.collect_list(hour_entry()).alias("hours"))
+    return grouped.select("streamerId", hours_json(F.col("hours")).alias("timeGraphData"))
+
+
+def daypart_entry(polls: F.Column, block: F.Column, label: F.Column) -> F.Column:
+    """A daypart as an array element; sorting puts the busiest first, ties to the earlier one."""
+    return F.struct((-polls).alias("neg_polls"), block.alias("block"), label.alias("daypart"))
+
+
+def dayparts_of_hours(hours: F.Column) -> F.Column:
+    """The non-empty dayparts of an array of hour entries, as daypart entries."""
+    def in_block(block: int):
+        # A one-argument function: filter() reads a second argument as the index.
+        return lambda e: (e["hour"] >= F.lit(6 * block)) & (e["hour"] < F.lit(6 * block + 6))
+
+    parts = []
+    for block, label in enumerate(DAYPART_LABELS):
+        inside = F.filter(hours, in_block(block))
+        total = F.aggregate(inside, F.lit(0).cast("long"), lambda acc, e: acc + e["polls"])
+        parts.append(daypart_entry(total, F.lit(block), F.lit(label)))
+    return F.filter(F.array(*parts), lambda e: e["neg_polls"] < F.lit(0))
+
+
+def open_hour(parts: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
+    """The busiest dayparts (at most ``top_dayparts``), busiest first, joined by ", "."""
+    top = F.slice(F.array_sort(parts), 1, config.top_dayparts)
+    return F.array_join(F.transform(top, lambda e: e["daypart"]), ", ")
 
 
 def daypart_table(rollup: DataFrame) -> DataFrame:
@@ -53,12 +91,7 @@ def daypart_counts(rollup: DataFrame) -> DataFrame:
 
 
 def top_dayparts(counts: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``openHour``: the busiest dayparts, busiest first, joined by ", ".
-
-    Ties go to the earlier daypart. Each streamer has at most four entries.
-    """
-    block = daypart_order("daypart")
-    entry = F.struct((-F.col("polls")).alias("neg_polls"), block.alias("block"), F.col("daypart"))
-    grouped = counts.groupBy("streamerId").agg(F.array_sort(F.collect_list(entry)).alias("parts"))
-    labels = F.transform(F.slice("parts", 1, config.top_dayparts), lambda e: e["daypart"])
-    return grouped.select("streamerId", F.array_join(labels, ", ").alias("openHour"))
+    """``openHour`` per streamer from its daypart counts (at most four entries each)."""
+    entry = daypart_entry(F.col("polls"), daypart_order("daypart"), F.col("daypart"))
+    grouped = counts.groupBy("streamerId").agg(F.collect_list(entry).alias("parts"))
+    return grouped.select("streamerId", open_hour(F.col("parts"), config).alias("openHour"))

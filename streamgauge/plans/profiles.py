@@ -23,7 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import DEFAULT_AS_OF, PlatformSpec, ProfileConfig, platform_spec
-from streamgauge.operators import audience, clicks, content, exposure, followers, profile, samples, schedule, targets
+from streamgauge.operators import (
+    audience,
+    clicks,
+    content,
+    exposure,
+    features,
+    followers,
+    profile,
+    samples,
+    schedule,
+    targets,
+)
 from streamgauge.sources.tables import Sources
 
 
@@ -129,10 +140,8 @@ class PlatformRun:
         if self.given_rollup is not None:
             return self.given_rollup
         if self.given_samples is not None:
-            return self._keep(samples.rollup_samples(self.given_samples))
-        # Every metric reads the rollup, each with its own column pruning, so
-        # without keeping it the polls would be scanned once per metric.
-        return self._keep(samples.poll_rollup(self.streams, self.polls, self.categories, self.spec))
+            return samples.rollup_samples(self.given_samples)
+        return samples.poll_rollup(self.streams, self.polls, self.categories, self.spec)
 
     # --- metrics -----------------------------------------------------------
     @cached_property
@@ -173,11 +182,11 @@ class PlatformRun:
 
     @cached_property
     def leading_categories(self) -> DataFrame:
-        return content.leading_categories(self.category_share, self.config)
+        return content.leading_categories(self.category_counts, self.config)
 
     @cached_property
     def content_entries(self) -> DataFrame:
-        return content.content_entries(self.category_share, self.config)
+        return content.content_entries(self.category_counts, self.config)
 
     @cached_property
     def content_graph(self) -> DataFrame:
@@ -197,7 +206,7 @@ class PlatformRun:
 
     @cached_property
     def time_graph(self) -> DataFrame:
-        return schedule.time_graph(self.hour_intensity)
+        return schedule.time_graph(self.hour_counts)
 
     @cached_property
     def daypart_table(self) -> DataFrame:
@@ -225,9 +234,27 @@ class PlatformRun:
             self.exposure, self.sources.table("follower_responses"), self.spec, self.as_of
         )
 
-    # --- the profile -------------------------------------------------------
+    # --- the profile -----------------------------------------------------
+    @cached_property
+    def features(self) -> DataFrame:
+        """Every sample-derived metric per streamer, in two aggregations (see ``features``)."""
+        return features.streamer_features(self.rollup, self.config)
+
     @cached_property
     def assembled(self) -> DataFrame:
+        """The wide row per exposed creator, built on the fused per-streamer features.
+
+        Equal to joining attach_clicks with audience_stats, content_graph,
+        main_content, time_graph, top_dayparts and follower_counts; the
+        features are read once, so the rollup feeds a single plan branch.
+        """
+        return profile.assemble_from_features(
+            self.impressions, self.features, self.ctr, self.followers, self.config
+        )
+
+    @cached_property
+    def assembled_by_parts(self) -> DataFrame:
+        """The same wide rows joined from the separate per-metric stages."""
         return profile.assemble_profile(
             self.clicked,
             self.audience,

@@ -174,8 +174,7 @@ def _graph(spark, counts, names=None):
         "streamerId string, streamId string, gameId string, hour int, gameName string, gameNameKr string, "
         "polls bigint, audience_polls bigint, audience_sum bigint, audience_max bigint",
     )
-    share = content.category_share(content.category_counts(rollup))
-    entries = content.content_entries(share)
+    entries = content.content_entries(content.category_counts(rollup))
     graph = content.content_graph(entries).collect()[0]["contentsGraphData"]
     main = content.main_content(entries).collect()[0]["content"]
     return graph, main
