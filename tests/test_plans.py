@@ -38,7 +38,7 @@ def _window_partition_specs(df) -> list:
 
 
 def test_windows_are_partitioned(spark, sf0001):
-    for job in (jobs.leading_categories_job, jobs.hour_intensity_job, jobs.poll_gap_sessions_job, jobs.profile_leaderboard_job):
+    for job in (jobs.category_share_job, jobs.hour_intensity_job, jobs.poll_gap_sessions_job, jobs.profile_leaderboard_job, jobs.audience_trend_weekly_job):
         specs = _window_partition_specs(job(spark, sf0001))
         assert specs and all(spec for spec in specs), job.__name__
 
