@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
-from streamgauge.operators import approx, audits, followers, graph, profile, reports
+from streamgauge.operators import approx, audits, followers, forecast, graph, profile, reports
 from streamgauge.operators import samples as samples_ops
 from streamgauge.plans import maintenance
 from streamgauge.plans.profiles import PlatformRun
@@ -460,3 +460,13 @@ def incremental_samples_append_job(spark, sf_dir) -> DataFrame:
 
 def shared_account_groups_job(spark, sf_dir) -> DataFrame:
     return graph.shared_account_groups(_sources(spark, sf_dir).table("creator_info"))
+
+
+# --- forecasts and segments -----------------------------------------------
+
+def audience_forecast_job(spark, sf_dir) -> DataFrame:
+    return forecast.audience_forecast(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def creator_segments_job(spark, sf_dir) -> DataFrame:
+    return forecast.creator_segments(refresh_rows(_sources(spark, sf_dir), DEFAULT_AS_OF))

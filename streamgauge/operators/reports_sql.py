@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from streamgauge.operators.audits_sql import _POLLS
-from streamgauge.plans.profile_sql import ORACLE_CUTOFF, PROFILE_REFRESH_SQL, TWITCH_STAGES_SQL
+from streamgauge.plans.profile_sql import AFREECA_STAGES_SQL, ORACLE_CUTOFF, PROFILE_REFRESH_SQL, TWITCH_STAGES_SQL
 
 _MONTH = f"""WITH {_POLLS},
 month AS (SELECT * FROM streams WHERE startDate > {ORACLE_CUTOFF}),
@@ -98,3 +98,42 @@ SELECT platform, content, count(*)::BIGINT AS creators, sum(viewer)::BIGINT AS v
        sum(impression)::BIGINT AS impressions, avg(rip) AS mean_rip
 FROM refreshed GROUP BY platform, content
 """
+
+_FORECAST_CTES = """
+profiled AS (SELECT * FROM exposure_ratio WHERE streamerId IN (SELECT streamerId FROM audience_stats)),
+weekly AS (
+  SELECT b.streamerId, CAST(b.startDate AS DATE) - CAST(isodow(b.startDate) - 1 AS INTEGER) AS week_start,
+         avg(p.vsum / p.vn) AS viewer
+  FROM broadcasts b
+  JOIN (SELECT streamId, sum(viewer) AS vsum, count(viewer) AS vn FROM polls GROUP BY streamId) p ON p.streamId = b.streamId
+  WHERE b.startDate <= TIMESTAMP '2026-01-01 00:00:00' AND p.vn > 0
+    AND b.streamerId IN (SELECT streamerId FROM profiled)
+  GROUP BY ALL
+),
+aged AS (
+  SELECT *, date_diff('day', DATE '2025-12-29', week_start) / 7.0::DOUBLE AS x FROM weekly
+  WHERE date_diff('day', DATE '2025-12-29', week_start) / 7.0::DOUBLE > -12.0::DOUBLE
+),
+sums AS (
+  SELECT streamerId, count(*)::BIGINT AS weeks, sum(x) AS sx, sum(viewer) AS sy, sum(x * viewer) AS sxy,
+         sum(x * x) AS sxx, sum(pow(0.7::DOUBLE, -x) * viewer) AS swy, sum(pow(0.7::DOUBLE, -x)) AS sw,
+         arg_max(viewer, week_start) AS last_week_viewer
+  FROM aged GROUP BY streamerId
+),
+forecast AS (
+  SELECT streamerId, weeks, last_week_viewer,
+         CASE WHEN weeks * sxx - sx * sx > 0 THEN (weeks * sxy - sx * sy) / (weeks * sxx - sx * sx)
+              ELSE 0.0::DOUBLE END AS slope_per_week,
+         CAST(round_even(swy / sw, 0) AS BIGINT) AS forecast_viewer
+  FROM sums
+)
+SELECT '{platform}' AS platform, p.creatorId, p.streamerId, f.weeks, f.last_week_viewer, f.slope_per_week,
+       f.forecast_viewer
+FROM profiled p JOIN forecast f ON f.streamerId = p.streamerId
+"""
+
+# Forecasts for both platforms (the week of the default run date starts on 2025-12-29).
+AUDIENCE_FORECAST_SQL = (
+    "SELECT * FROM (" + TWITCH_STAGES_SQL.rstrip() + ",\n" + _FORECAST_CTES.format(platform="twitch") + ")\n"
+    "UNION ALL\nSELECT * FROM (" + AFREECA_STAGES_SQL.rstrip() + ",\n" + _FORECAST_CTES.format(platform="afreeca") + ")"
+)

@@ -86,6 +86,7 @@ CASES = [
     (jobs.streaming_latest_followers_job, audits_sql.STREAMING_LATEST_FOLLOWERS_SQL),
     (jobs.incremental_samples_append_job, profile_sql.TWITCH_SAMPLES_SQL),
     (jobs.shared_account_groups_job, audits_sql.SHARED_ACCOUNT_GROUPS_SQL),
+    (jobs.audience_forecast_job, reports_sql.AUDIENCE_FORECAST_SQL),
 ]
 
 
