@@ -57,8 +57,13 @@ def category_entry() -> F.Column:
 _LEADING_TYPE = "array<struct<rank:int,gameId:string,label:string,share:double,percent:double>>"
 
 
-def walk(categories: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
-    """The leading categories of one streamer, from its array of kept categories.
+def _r2_sql(x: str) -> str:
+    # Half-even rounding to two places on doubles, as r2() does.
+    return f"(rint(({x}) * 100.0D) / 100.0D)"
+
+
+def walk(categories: str, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
+    """The leading categories of one streamer, from the array column ``categories``.
 
     Categories are walked by polls descending, ties by gameId. The walk stops
     before the first percent under the floor, or after the entry that takes
@@ -66,45 +71,38 @@ def walk(categories: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Colu
     order, so an entry leads exactly when its percent reaches the floor and
     the sum of the earlier percents (double addition, left to right) has not
     passed the coverage. The array holds at most one entry per category of the
-    dictionary, however many polls the streamer has.
+    dictionary, however many polls the streamer has. Written as one SQL
+    expression of array functions.
     """
-    ordered = F.array_sort(categories)
-    total = F.aggregate(ordered, F.lit(0).cast("long"), lambda acc, x: acc + x["polls"])
-    shares = F.transform(
-        ordered,
-        lambda x, i: F.struct(
-            (i + F.lit(1)).cast("int").alias("rank"),
-            x["gameId"].alias("gameId"),
-            _label(x["gameNameKr"], x["gameName"]).alias("label"),
-            (x["polls"] / total).alias("share"),
-            r2(x["polls"] / total).alias("percent"),
-        ),
+    total = f"aggregate({categories}, 0L, (a, y) -> a + y.polls)"
+    share = f"(x.polls / {total})"
+    shares = (
+        f"transform(array_sort({categories}), (x, i) -> named_struct("
+        "'rank', i + 1, 'gameId', x.gameId, "
+        "'label', CASE WHEN x.gameNameKr IS NULL OR x.gameNameKr = '' THEN x.gameName ELSE x.gameNameKr END, "
+        f"'share', {share}, 'percent', {_r2_sql(share)}))"
     )
-    start = F.struct(F.lit(0.0).alias("sum"), F.array().cast(_LEADING_TYPE).alias("kept"))
-
-    def step(acc, x):
-        leads = (x["percent"] >= F.lit(config.min_category_share)) & (acc["sum"] <= F.lit(config.category_coverage))
-        return F.struct(
-            (acc["sum"] + x["percent"]).alias("sum"),
-            F.when(leads, F.array_append(acc["kept"], x)).otherwise(acc["kept"]).alias("kept"),
-        )
-
-    return F.aggregate(shares, start, step)["kept"]
+    step = (
+        "(acc, x) -> named_struct('sum', acc.sum + x.percent, 'kept', "
+        f"CASE WHEN x.percent >= {float(config.min_category_share)!r}D AND acc.sum <= {float(config.category_coverage)!r}D "
+        "THEN array_append(acc.kept, x) ELSE acc.kept END)"
+    )
+    start = f"named_struct('sum', 0.0D, 'kept', CAST(array() AS {_LEADING_TYPE}))"
+    return F.expr(f"aggregate({shares}, {start}, {step}).kept")
 
 
-def chart_entries(leading: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
-    """Chart entries: the leading categories in order, then always the remainder.
+def chart_entries(leading: str, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
+    """Chart entries from the array column ``leading``: the leading categories, then the remainder.
 
     The remainder is r2((100 - s * 100) / 100) with s the double sum of the
     kept percents; it may be 0.0 or slightly negative.
     """
-    kept = F.transform(leading, lambda e: F.struct(e["label"].alias("gameName"), e["percent"].alias("percent")))
-    covered = F.aggregate(leading, F.lit(0.0), lambda acc, e: acc + e["percent"])
-    other = F.struct(
-        F.lit(config.other_label).alias("gameName"),
-        r2((F.lit(100.0) - covered * F.lit(100.0)) / F.lit(100.0)).alias("percent"),
+    covered = f"aggregate({leading}, 0.0D, (a, e) -> a + e.percent)"
+    remainder = _r2_sql(f"(100.0D - {covered} * 100.0D) / 100.0D")
+    return F.expr(
+        f"concat(transform({leading}, e -> named_struct('gameName', e.label, 'percent', e.percent)), "
+        f"array(named_struct('gameName', '{config.other_label}', 'percent', {remainder})))"
     )
-    return F.concat(kept, F.array(other))
 
 
 def chart_json(entries: F.Column) -> F.Column:
@@ -121,15 +119,17 @@ def leading_categories(counts: DataFrame, config: ProfileConfig = DEFAULT_CONFIG
     """One row per leading category: streamerId, rank, gameId, label, percent."""
     return (
         categories_per_streamer(counts)
-        .select("streamerId", F.explode(walk(F.col("categories"), config)).alias("e"))
+        .select("streamerId", F.explode(walk("categories", config)).alias("e"))
         .select("streamerId", "e.rank", "e.gameId", "e.label", "e.percent")
     )
 
 
 def content_entries(counts: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per streamer with a kept category: the chart entries."""
-    return categories_per_streamer(counts).select(
-        "streamerId", chart_entries(walk(F.col("categories"), config), config).alias("entries")
+    return (
+        categories_per_streamer(counts)
+        .select("streamerId", walk("categories", config).alias("leading"))
+        .select("streamerId", chart_entries("leading", config).alias("entries"))
     )
 
 

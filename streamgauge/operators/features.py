@@ -75,16 +75,17 @@ def streamer_features(rollup: DataFrame, config: ProfileConfig = DEFAULT_CONFIG)
         ),
     )
     long_enough = F.col("mean_polls") >= F.lit(per_hour)
-    entries = chart_entries(walk(F.col("categories"), config), config)
     has_category = F.size("categories") > F.lit(0)
-    return level2.select(
+    with_leading = level2.select("*", walk("categories", config).alias("leading"))
+    with_entries = with_leading.select("*", chart_entries("leading", config).alias("entries"))
+    return with_entries.select(
         "streamerId",
         r2(F.col("n") / F.lit(per_hour)).alias("broad_time"),
         F.when(long_enough, r0(F.round(F.col("mean_viewer"), 9))).alias("viewer"),
         F.when(long_enough, F.col("peak").cast("long")).alias("peakview"),
         F.when(long_enough, r0(F.col("mean_polls") / F.lit(per_hour))).alias("airtime"),
-        F.when(has_category, chart_json(entries)).alias("contentsGraphData"),
-        F.when(has_category, F.element_at(entries, 1)["gameName"]).alias("content"),
-        hours_json(F.col("hours")).alias("timeGraphData"),
-        open_hour(dayparts_of_hours(F.col("hours")), config).alias("openHour"),
+        F.when(has_category, chart_json(F.col("entries"))).alias("contentsGraphData"),
+        F.when(has_category, F.element_at("entries", 1)["gameName"]).alias("content"),
+        hours_json("hours").alias("timeGraphData"),
+        open_hour(dayparts_of_hours("hours"), config).alias("openHour"),
     )

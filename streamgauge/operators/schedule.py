@@ -32,24 +32,24 @@ def hour_entry() -> F.Column:
     )
 
 
-def hours_json(hours: F.Column) -> F.Column:
-    """``{"data":[{"hours":h,"sumtime":x},...]}`` from an array of hour entries (at most 24).
+def hours_json(hours: str) -> F.Column:
+    """``{"data":[{"hours":h,"sumtime":x},...]}`` from the array column ``hours`` (at most 24 entries).
 
     ``sumtime`` = r2(polls / polls of the busiest hour); hours without polls
     are absent.
     """
-    ordered = F.array_sort(hours)
-    busiest = F.array_max(F.transform(ordered, lambda e: e["polls"]))
-    data = F.transform(
-        ordered, lambda e: F.struct(e["hour"].alias("hours"), r2(e["polls"] / busiest).alias("sumtime"))
+    busiest = f"array_max(transform({hours}, y -> y.polls))"
+    data = (
+        f"transform(array_sort({hours}), e -> named_struct('hours', e.hour, "
+        f"'sumtime', rint(e.polls / {busiest} * 100.0D) / 100.0D))"
     )
-    return F.to_json(F.struct(data.alias("data")), {"ignoreNullFields": "false"})
+    return F.expr(f"to_json(named_struct('data', {data}), map('ignoreNullFields', 'false'))")
 
 
 def time_graph(hours: DataFrame) -> DataFrame:
     """``timeGraphData`` per streamer from its hour counts."""
     grouped = hours.groupBy("streamerId").agg(F.collect_list(hour_entry()).alias("hours"))
-    return grouped.select("streamerId", hours_json(F.col("hours")).alias("timeGraphData"))
+    return grouped.select("streamerId", hours_json("hours").alias("timeGraphData"))
 
 
 def daypart_entry(polls: F.Column, block: F.Column, label: F.Column) -> F.Column:
@@ -57,24 +57,20 @@ def daypart_entry(polls: F.Column, block: F.Column, label: F.Column) -> F.Column
     return F.struct((-polls).alias("neg_polls"), block.alias("block"), label.alias("daypart"))
 
 
-def dayparts_of_hours(hours: F.Column) -> F.Column:
-    """The non-empty dayparts of an array of hour entries, as daypart entries."""
-    def in_block(block: int):
-        # A one-argument function: filter() reads a second argument as the index.
-        return lambda e: (e["hour"] >= F.lit(6 * block)) & (e["hour"] < F.lit(6 * block + 6))
-
+def dayparts_of_hours(hours: str) -> str:
+    """SQL for the non-empty dayparts of the array column ``hours``, as daypart entries."""
     parts = []
     for block, label in enumerate(DAYPART_LABELS):
-        inside = F.filter(hours, in_block(block))
-        total = F.aggregate(inside, F.lit(0).cast("long"), lambda acc, e: acc + e["polls"])
-        parts.append(daypart_entry(total, F.lit(block), F.lit(label)))
-    return F.filter(F.array(*parts), lambda e: e["neg_polls"] < F.lit(0))
+        lo, hi = 6 * block, 6 * block + 6
+        total = f"aggregate(filter({hours}, e -> e.hour >= {lo} AND e.hour < {hi}), 0L, (a, e) -> a + e.polls)"
+        parts.append(f"named_struct('neg_polls', -{total}, 'block', {block}, 'daypart', '{label}')")
+    return f"filter(array({', '.join(parts)}), p -> p.neg_polls < 0)"
 
 
-def open_hour(parts: F.Column, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
-    """The busiest dayparts (at most ``top_dayparts``), busiest first, joined by ", "."""
-    top = F.slice(F.array_sort(parts), 1, config.top_dayparts)
-    return F.array_join(F.transform(top, lambda e: e["daypart"]), ", ")
+def open_hour(parts: str, config: ProfileConfig = DEFAULT_CONFIG) -> F.Column:
+    """The busiest dayparts of the array (column name or SQL) ``parts``, busiest first, joined by ", "."""
+    top = f"slice(array_sort({parts}), 1, {int(config.top_dayparts)})"
+    return F.expr(f"array_join(transform({top}, p -> p.daypart), ', ')")
 
 
 def daypart_table(rollup: DataFrame) -> DataFrame:
@@ -94,4 +90,4 @@ def top_dayparts(counts: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> D
     """``openHour`` per streamer from its daypart counts (at most four entries each)."""
     entry = daypart_entry(F.col("polls"), daypart_order("daypart"), F.col("daypart"))
     grouped = counts.groupBy("streamerId").agg(F.collect_list(entry).alias("parts"))
-    return grouped.select("streamerId", open_hour(F.col("parts"), config).alias("openHour"))
+    return grouped.select("streamerId", open_hour("parts", config).alias("openHour"))
