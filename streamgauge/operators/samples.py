@@ -116,6 +116,25 @@ def _rollup_aggregates():
     ]
 
 
+def poll_cells(poll_rows: DataFrame) -> DataFrame:
+    """Polls reduced to one row per (streamId, gameId, hour), for every broadcast.
+
+    Poll times are never windowed, so the cells do not depend on the run
+    date; runs for several dates can share one copy.
+    """
+    return (
+        poll_rows.select("streamId", "viewer", "gameId", F.hour("time").alias("hour"))
+        .groupBy("streamId", "gameId", "hour")
+        .agg(*_rollup_aggregates())
+    )
+
+
+def rollup_from_cells(cells: DataFrame, streams: DataFrame, cats: DataFrame, spec: PlatformSpec) -> DataFrame:
+    """The rollup of the target broadcasts, from poll cells."""
+    joined = cells.join(streams.select("streamId", "streamerId"), "streamId", "inner")
+    return _with_category_names(joined, cats, spec).select(*ROLLUP_COLUMNS)
+
+
 def poll_rollup(streams: DataFrame, poll_rows: DataFrame, cats: DataFrame, spec: PlatformSpec) -> DataFrame:
     """Samples reduced to one row per (streamerId, streamId, gameId, hour).
 
@@ -125,13 +144,7 @@ def poll_rollup(streams: DataFrame, poll_rows: DataFrame, cats: DataFrame, spec:
     category holding a large share of all polls still costs one row per hour
     after the map-side combine.
     """
-    reduced = (
-        poll_rows.select("streamId", "viewer", "gameId", F.hour("time").alias("hour"))
-        .groupBy("streamId", "gameId", "hour")
-        .agg(*_rollup_aggregates())
-    )
-    joined = reduced.join(streams.select("streamId", "streamerId"), "streamId", "inner")
-    return _with_category_names(joined, cats, spec).select(*ROLLUP_COLUMNS)
+    return rollup_from_cells(poll_cells(poll_rows), streams, cats, spec)
 
 
 def rollup_samples(sample_rows: DataFrame) -> DataFrame:

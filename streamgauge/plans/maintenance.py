@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from streamgauge.config import DEFAULT_AS_OF, PLATFORMS, ProfileConfig, platform_spec
 from streamgauge.operators.audits import platform_polls
-from streamgauge.operators.samples import ROLLUP_COLUMNS
+from streamgauge.operators.samples import ROLLUP_COLUMNS, poll_cells, polls
 from streamgauge.plans.profiles import PlatformRun, with_platform
 from streamgauge.plans.refresh import publish_profiles, refresh_rows
 from streamgauge.sources import snapshots
 from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
-from streamgauge.sources.sinks import committed, materialize, replace_partitions
+from streamgauge.sources.sinks import committed, materialize, replace_partitions, run_folder
 from streamgauge.sources.tables import Sources
 
 PROFILE_KEY = ["platform", "creatorId"]
@@ -146,13 +146,24 @@ def _stamp(as_of) -> str:
     return (as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def profile_backfill(sources: Sources, path: str, dates=DEFAULT_BACKFILL_DATES) -> None:
+def profile_backfill(sources: Sources, path: str, dates=DEFAULT_BACKFILL_DATES, work_dir: str | None = None) -> None:
     """Recompute both platforms' profiles for each run date into a history partitioned by date.
 
-    Each date is an independent plan with its own window and follower
-    responses; rewriting one date replaces only its partition.
+    Each date has its own window, targets and follower responses, so dates
+    never influence each other; rewriting one date replaces only its
+    partition. The poll cells do not depend on the date: they are computed
+    once per platform into ``work_dir`` (default: a new folder under the
+    checkpoint folder) and shared by every date, so the poll table is read
+    once for the whole backfill.
     """
-    frames = [refresh_rows(sources, d).select(F.lit(_stamp(d)).alias("run"), "*") for d in dates]
+    spark = sources.spark
+    work = work_dir or run_folder(spark, "backfill")
+    cells = {}
+    for spec in PLATFORMS.values():
+        target = f"{work}/poll_cells/{spec.name}"
+        poll_cells(polls(sources, spec)).write.mode("overwrite").parquet(target)
+        cells[spec.name] = spark.read.parquet(target)
+    frames = [refresh_rows(sources, d, poll_cells=cells).select(F.lit(_stamp(d)).alias("run"), "*") for d in dates]
     history = reduce(lambda a, b: a.unionByName(b), frames)
     replace_partitions(history, path, ["run"])
 

@@ -55,6 +55,7 @@ class PlatformRun:
     given_rollup: DataFrame | None = None
     given_impressions: DataFrame | None = None
     given_samples: DataFrame | None = None
+    given_poll_cells: DataFrame | None = None
 
     keep_shared: bool = True
 
@@ -141,6 +142,8 @@ class PlatformRun:
             return self.given_rollup
         if self.given_samples is not None:
             return samples.rollup_samples(self.given_samples)
+        if self.given_poll_cells is not None:
+            return samples.rollup_from_cells(self.given_poll_cells, self.streams, self.categories, self.spec)
         return samples.poll_rollup(self.streams, self.polls, self.categories, self.spec)
 
     # --- metrics -----------------------------------------------------------

@@ -61,8 +61,20 @@ def refresh_profiles(
     return out
 
 
-def refresh_rows(sources: Sources, as_of=DEFAULT_AS_OF, config: ProfileConfig | None = None) -> DataFrame:
-    """Both platforms' profile rows with a platform column, without writing them."""
+def refresh_rows(
+    sources: Sources, as_of=DEFAULT_AS_OF, config: ProfileConfig | None = None, poll_cells: dict | None = None
+) -> DataFrame:
+    """Both platforms' profile rows with a platform column, without writing them.
+
+    ``poll_cells`` may hold each platform's precomputed poll cells (shared by
+    runs for several dates).
+    """
     config = config or ProfileConfig()
-    parts = [with_platform(PlatformRun(sources, spec, as_of, config).profiles, spec.name) for spec in PLATFORMS.values()]
+    cells = poll_cells or {}
+    parts = [
+        with_platform(
+            PlatformRun(sources, spec, as_of, config, given_poll_cells=cells.get(spec.name)).profiles, spec.name
+        )
+        for spec in PLATFORMS.values()
+    ]
     return parts[0].unionByName(parts[1])
