@@ -78,7 +78,7 @@ def daily_clicks_stream(
 
 
 def stream_stats_stream(
-    polls: DataFrame, streams: DataFrame, table: str, checkpoint: str, buckets: int = 64, available_now: bool = True
+    polls: DataFrame, streams: DataFrame, table: str, checkpoint: str, buckets: int = 32, available_now: bool = True
 ):
     """Per-broadcast audience statistics as polls arrive (stream-static join to the broadcasts)."""
     stats = (

@@ -33,7 +33,8 @@ def upsert_batch(batch: DataFrame, path: str, keys: list[str], partition_by: lis
         merged = materialize(kept.unionByName(batch.select(*kept.columns)))
     else:
         merged = batch
-    replace_partitions(merged, path, partition_by)
+    # One writer per partition: a touched partition becomes one file, not one per task.
+    replace_partitions(merged.repartition(*partition_by), path, partition_by)
 
 
 def overwrite_batch(batch: DataFrame, path: str) -> None:
