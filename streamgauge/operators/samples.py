@@ -72,16 +72,23 @@ def stream_polls(streams: DataFrame, poll_rows: DataFrame) -> DataFrame:
     """Every poll of the given broadcasts, with the poll's hour of day.
 
     A broadcast without polls keeps one row with null viewer, gameId and hour.
-    Poll times are not filtered.
+    Poll times are not filtered. Written as an inner join (adaptive execution
+    can split a broadcast with a huge share of the polls on either side) plus
+    the poll-less broadcasts from an anti join against the distinct poll ids,
+    rather than a left join that would hold one broadcast's polls in one task.
     """
-    return streams.join(poll_rows, "streamId", "left").select(
+    matched = streams.join(poll_rows, "streamId", "inner").select(
+        "streamerId", "streamId", "viewer", "gameId", "startDate", F.hour("time").alias("hour")
+    )
+    silent = streams.join(poll_rows.select("streamId").distinct(), "streamId", "left_anti").select(
         "streamerId",
         "streamId",
-        "viewer",
-        "gameId",
+        F.lit(None).cast("bigint").alias("viewer"),
+        F.lit(None).cast("string").alias("gameId"),
         "startDate",
-        F.hour("time").alias("hour"),
+        F.lit(None).cast("int").alias("hour"),
     )
+    return matched.unionByName(silent)
 
 
 def _with_category_names(df: DataFrame, cats: DataFrame, spec: PlatformSpec) -> DataFrame:
