@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from streamgauge.config import PLATFORMS, PlatformSpec
 from streamgauge.functions import as_of_literal, window_cutoff
 from streamgauge.operators.samples import broadcasts, categories, polls
+from streamgauge.operators.sequence import neighbour_in_order
 from streamgauge.sources.schemas import SOURCE_SCHEMAS, SOURCE_TIME_COLUMNS
 from streamgauge.sources.tables import Sources
 
@@ -246,17 +247,16 @@ def poll_gap_sessions(sources: Sources, gap_seconds: int = 600) -> DataFrame:
     """Per broadcast: polls, segments split at gaps over ``gap_seconds``, longest gap.
 
     Distinct poll times are taken per broadcast first (repeats collapse in a
-    partial aggregate); the gap between consecutive distinct times is a lag
-    over the broadcast's times.
+    partial aggregate); each distinct time's predecessor comes from
+    ``neighbour_in_order``, so one very long broadcast is spread over many
+    tasks instead of one window partition.
     """
     frames = []
     for spec in PLATFORMS.values():
         times = polls(sources, spec).groupBy("streamId", "time").agg(F.count(F.lit(1)).alias("n"))
-        order = Window.partitionBy("streamId").orderBy("time")
-        gaps = times.select(
-            "streamId",
-            "n",
-            F.timestamp_diff("MICROSECOND", F.lag("time").over(order), F.col("time")).alias("gap_us"),
+        paired = neighbour_in_order(times, ["streamId"], ["time"], ["time"], "previous")
+        gaps = paired.select(
+            "streamId", "n", F.timestamp_diff("MICROSECOND", F.col("prev_time"), F.col("time")).alias("gap_us")
         )
         frames.append(
             gaps.groupBy("streamId")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import PLATFORMS, PlatformSpec
 from streamgauge.functions import as_of_literal, follower_count, follower_count_problem, in_window
+from streamgauge.operators.sequence import neighbour_in_order
 
 
 # (platform name, JSON path of the follower count) for every platform.
@@ -121,20 +122,18 @@ def follower_history(responses: DataFrame) -> DataFrame:
     """Validity intervals of each account's follower count.
 
     One row per readable response whose count differs from the account's
-    previous readable one; ``valid_to`` is the next row's ``valid_from``.
-    The window sorts one account's responses, which are few per account.
+    previous readable one; ``valid_to`` is the next such row's ``valid_from``.
+    Previous and next rows come from ``neighbour_in_order``, so an account
+    fetched very often is still spread over many tasks.
     """
-    order = Window.partitionBy("platform", "streamerId").orderBy("fetchedAt", "responseId")
-    changes = (
-        readable_responses(responses)
-        .withColumn("prev", F.lag("follower").over(order))
-        .where(F.col("prev").isNull() | (F.col("prev") != F.col("follower")))
-    )
-    order2 = Window.partitionBy("platform", "streamerId").orderBy("fetchedAt", "responseId")
-    return changes.select(
+    keys, order = ["platform", "streamerId"], ["fetchedAt", "responseId"]
+    paired = neighbour_in_order(readable_responses(responses), keys, order, ["follower"], "previous")
+    changes = paired.where(F.col("prev_follower").isNull() | (F.col("prev_follower") != F.col("follower")))
+    closed = neighbour_in_order(changes.drop("prev_follower"), keys, order, ["fetchedAt"], "next")
+    return closed.select(
         "platform",
         "streamerId",
         "follower",
         F.col("fetchedAt").alias("valid_from"),
-        F.lead("fetchedAt").over(order2).alias("valid_to"),
+        F.col("next_fetchedAt").alias("valid_to"),
     )
