@@ -470,3 +470,11 @@ def audience_forecast_job(spark, sf_dir) -> DataFrame:
 
 def creator_segments_job(spark, sf_dir) -> DataFrame:
     return forecast.creator_segments(refresh_rows(_sources(spark, sf_dir), DEFAULT_AS_OF))
+
+
+def streamer_hourly_viewers_job(spark, sf_dir) -> DataFrame:
+    return reports.streamer_hourly_viewers(_run(spark, sf_dir).rollup)
+
+
+def campaign_creator_exposure_job(spark, sf_dir) -> DataFrame:
+    return reports.campaign_creator_exposure(_run(spark, sf_dir).cpm_ticks)

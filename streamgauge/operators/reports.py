@@ -212,3 +212,26 @@ def content_market_summary(refreshed: DataFrame) -> DataFrame:
         F.sum("impression").alias("impressions"),
         F.avg("rip").alias("mean_rip"),
     )
+
+
+def streamer_hourly_viewers(rollup: DataFrame) -> DataFrame:
+    """Audience per streamer and hour of day from the samples, for daypart pricing.
+
+    ``polls`` counts every sample row; ``mean_viewer`` is the poll-weighted mean
+    of the non-null audiences (null if none); ``peakview`` the largest.
+    """
+    return rollup.groupBy("streamerId", "hour").agg(
+        F.sum("polls").alias("polls"),
+        F.try_divide(F.sum("audience_sum").cast("double"), F.sum("audience_polls")).alias("mean_viewer"),
+        F.max("audience_max").alias("peakview"),
+    )
+
+
+def campaign_creator_exposure(cpm: DataFrame, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
+    """CPM ticks and banner hours per campaign and creator in the window, for billing."""
+    return cpm.groupBy("campaignId", "creatorId").agg(
+        F.count(F.lit(1)).alias("ticks"),
+        r2(F.count(F.lit(1)) / F.lit(float(config.ticks_per_hour))).alias("ad_hours"),
+        F.min("date").alias("first_tick"),
+        F.max("date").alias("last_tick"),
+    )

@@ -137,3 +137,15 @@ AUDIENCE_FORECAST_SQL = (
     "SELECT * FROM (" + TWITCH_STAGES_SQL.rstrip() + ",\n" + _FORECAST_CTES.format(platform="twitch") + ")\n"
     "UNION ALL\nSELECT * FROM (" + AFREECA_STAGES_SQL.rstrip() + ",\n" + _FORECAST_CTES.format(platform="afreeca") + ")"
 )
+
+STREAMER_HOURLY_VIEWERS_SQL = TWITCH_STAGES_SQL + """
+SELECT streamerId, hour, count(*)::BIGINT AS polls, avg(viewer) AS mean_viewer, max(viewer) AS peakview
+FROM samples GROUP BY streamerId, hour
+"""
+
+CAMPAIGN_CREATOR_EXPOSURE_SQL = TWITCH_STAGES_SQL + """
+SELECT campaignId, creatorId, count(*)::BIGINT AS ticks,
+       round_even(count(*) / 6.0::DOUBLE * 100.0::DOUBLE, 0) / 100.0::DOUBLE AS ad_hours,
+       min(date) AS first_tick, max(date) AS last_tick
+FROM cpm_ticks GROUP BY campaignId, creatorId
+"""

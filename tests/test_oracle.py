@@ -87,6 +87,8 @@ CASES = [
     (jobs.incremental_samples_append_job, profile_sql.TWITCH_SAMPLES_SQL),
     (jobs.shared_account_groups_job, audits_sql.SHARED_ACCOUNT_GROUPS_SQL),
     (jobs.audience_forecast_job, reports_sql.AUDIENCE_FORECAST_SQL),
+    (jobs.streamer_hourly_viewers_job, reports_sql.STREAMER_HOURLY_VIEWERS_SQL),
+    (jobs.campaign_creator_exposure_job, reports_sql.CAMPAIGN_CREATOR_EXPOSURE_SQL),
 ]
 
 
