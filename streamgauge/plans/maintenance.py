@@ -15,7 +15,7 @@ from streamgauge.plans.profiles import PlatformRun, with_platform
 from streamgauge.plans.refresh import publish_profiles, refresh_rows
 from streamgauge.sources import snapshots
 from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
-from streamgauge.sources.sinks import committed, materialize, replace_partitions, run_folder
+from streamgauge.sources.sinks import committed_attempt, materialize, new_attempt, replace_partitions, run_folder
 from streamgauge.sources.tables import Sources
 
 PROFILE_KEY = ["platform", "creatorId"]
@@ -177,11 +177,17 @@ def read_profile_history(spark: SparkSession, path: str) -> DataFrame:
 
 # --- a restartable two-platform run ---------------------------------------
 
-def _reuse_or_write(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a stage output if its write committed, else compute and write it first."""
-    if not committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _reuse_or_write(spark: SparkSession, stage: str, build) -> DataFrame:
+    """Read a stage's committed output, else compute it into a new attempt folder.
+
+    An interrupted attempt is never overwritten or removed; only a committed
+    attempt (its ``_SUCCESS`` marker exists) is reused.
+    """
+    done = committed_attempt(spark, stage)
+    if done is None:
+        done = new_attempt(stage)
+        build().write.parquet(done)
+    return spark.read.parquet(done)
 
 
 def checkpointed_refresh(

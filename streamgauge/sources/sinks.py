@@ -133,3 +133,22 @@ def stream_path(spark: SparkSession, path: str) -> str:
     if is_directory(spark, path):
         return path
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def committed_attempt(spark: SparkSession, stage: str) -> str | None:
+    """The folder of a committed attempt under ``stage`` (``attempt=<id>`` subfolders), if any."""
+    if not path_exists(spark, stage):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(stage)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("attempt=") and committed(spark, status.getPath().toString()):
+            return status.getPath().toString()
+    return None
+
+
+def new_attempt(stage: str) -> str:
+    """A fresh attempt folder under ``stage``; earlier attempts are left as they are."""
+    return f"{stage.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"

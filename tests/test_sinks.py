@@ -92,3 +92,21 @@ def test_restartable_run_resumes(spark, sf0001, scratch_dir):
     first = spark_rows(maintenance.checkpointed_refresh(src, run_dir, table, AS_OF))
     again = spark_rows(maintenance.checkpointed_refresh(src, run_dir, table, AS_OF))
     assert diff(first, again) is None
+
+
+def test_interrupted_stage_is_recomputed_and_left_alone(spark, sf0001, scratch_dir):
+    import os
+
+    src = Sources.from_parquet(spark, sf0001)
+    run_dir = f"{scratch_dir}/run"
+    table = f"{scratch_dir}/profiles"
+    # An attempt that stopped before its commit: files but no _SUCCESS marker.
+    broken = f"{run_dir}/twitch/profiles/attempt=interrupted"
+    os.makedirs(broken)
+    with open(f"{broken}/part-00000.txt", "w") as fh:
+        fh.write("not a parquet file\n")
+    got = spark_rows(maintenance.checkpointed_refresh(src, run_dir, table, AS_OF))
+    from streamgauge.plans.refresh import refresh_rows
+
+    assert diff(got, spark_rows(refresh_rows(src, AS_OF))) is None
+    assert os.path.exists(f"{broken}/part-00000.txt")
