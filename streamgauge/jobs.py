@@ -478,3 +478,10 @@ def streamer_hourly_viewers_job(spark, sf_dir) -> DataFrame:
 
 def campaign_creator_exposure_job(spark, sf_dir) -> DataFrame:
     return reports.campaign_creator_exposure(_run(spark, sf_dir).cpm_ticks)
+
+
+def creator_profile_trend_job(spark, sf_dir) -> DataFrame:
+    """Backfill the profile history for the default run dates, then compare consecutive runs."""
+    path = table_path(spark, "profile_history")
+    maintenance.profile_backfill(_sources(spark, sf_dir), path)
+    return maintenance.profile_trend(maintenance.read_profile_history(spark, path))

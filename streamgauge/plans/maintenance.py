@@ -216,3 +216,32 @@ def checkpointed_refresh(
         replace_partitions(with_platform(rows, name), table, ["platform"])
         out.append(with_platform(rows, name))
     return out[0].unionByName(out[1])
+
+
+def profile_trend(history: DataFrame) -> DataFrame:
+    """Change of audience, exposure and impressions between a creator's consecutive run dates.
+
+    The previous run is the latest earlier run date at which the creator was
+    profiled on the platform; creators' first runs have no row. The window
+    holds one row per run date of one creator.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("platform", "creatorId").orderBy("as_of")
+    lagged = history.select(
+        "platform",
+        "creatorId",
+        "as_of",
+        F.lag("as_of").over(w).alias("prev_as_of"),
+        "viewer",
+        F.lag("viewer").over(w).alias("prev_viewer"),
+        "rip",
+        F.lag("rip").over(w).alias("prev_rip"),
+        "impression",
+        F.lag("impression").over(w).alias("prev_impression"),
+    )
+    return lagged.where(F.col("prev_as_of").isNotNull()).select(
+        "*",
+        (F.col("viewer") - F.col("prev_viewer")).alias("viewer_change"),
+        (F.col("impression") - F.col("prev_impression")).alias("impression_change"),
+    )

@@ -342,3 +342,15 @@ BACKFILL_DATES_SQL = (
 PROFILE_BACKFILL_SQL = "\nUNION ALL\n".join(
     f"SELECT TIMESTAMP '{d}' AS as_of, * FROM ({profile_refresh_sql(d)})" for d in BACKFILL_DATES_SQL
 )
+
+CREATOR_PROFILE_TREND_SQL = f"""
+WITH hist AS ({PROFILE_BACKFILL_SQL}),
+lagged AS (
+  SELECT platform, creatorId, as_of,
+         lag(as_of) OVER w AS prev_as_of, viewer, lag(viewer) OVER w AS prev_viewer,
+         rip, lag(rip) OVER w AS prev_rip, impression, lag(impression) OVER w AS prev_impression
+  FROM hist WINDOW w AS (PARTITION BY platform, creatorId ORDER BY as_of)
+)
+SELECT *, viewer - prev_viewer AS viewer_change, impression - prev_impression AS impression_change
+FROM lagged WHERE prev_as_of IS NOT NULL
+"""

@@ -89,6 +89,7 @@ CASES = [
     (jobs.audience_forecast_job, reports_sql.AUDIENCE_FORECAST_SQL),
     (jobs.streamer_hourly_viewers_job, reports_sql.STREAMER_HOURLY_VIEWERS_SQL),
     (jobs.campaign_creator_exposure_job, reports_sql.CAMPAIGN_CREATOR_EXPOSURE_SQL),
+    (jobs.creator_profile_trend_job, profile_sql.CREATOR_PROFILE_TREND_SQL),
 ]
 
 
