@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import ProfileConfig
-from streamgauge.functions import r0, r2
+from streamgauge.functions import r0
+from streamgauge.operators.exposure import with_exposure
 from streamgauge.sources.schemas import PROFILE_COLUMNS
 
 DEFAULT_CONFIG = ProfileConfig()
@@ -82,13 +83,7 @@ def assemble_from_features(
     broadcast hours, kept above the minimum, then capped), then the creator's
     ctr and the account's followers are attached; missing matches stay null.
     """
-    rip_raw = r2(F.col("impression_time") / F.col("broad_time"))
-    exposed = (
-        impressions.join(features, "streamerId", "inner")
-        .withColumn("rip_raw", rip_raw)
-        .where(F.col("rip_raw") > F.lit(config.min_exposure_exclusive))
-        .withColumn("rip", F.least(F.col("rip_raw"), F.lit(config.max_exposure)))
-    )
+    exposed = with_exposure(impressions.join(features, "streamerId", "inner"), config)
     wide = exposed.join(ctr, "creatorId", "left").join(
         followers.select("streamerId", F.col("follower").alias("followers")), "streamerId", "left"
     )

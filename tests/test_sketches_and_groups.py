@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from datetime import datetime
 
 from pyspark.sql import functions as F
 
