@@ -485,3 +485,20 @@ def creator_profile_trend_job(spark, sf_dir) -> DataFrame:
     path = table_path(spark, "profile_history")
     maintenance.profile_backfill(_sources(spark, sf_dir), path)
     return maintenance.profile_trend(maintenance.read_profile_history(spark, path))
+
+
+def csv_snapshot_write_job(spark, sf_dir) -> DataFrame:
+    """Write the Twitch samples, impressions and profile as CSV snapshots; return the profile read back."""
+    run = _run(spark, sf_dir, TWITCH)
+    root = table_path(spark, "csv_snapshots")
+    maintenance.write_snapshots(run, root)
+    snapshots.write_profile_csv(run.profiles, f"{root}/profiles", "twitch")
+    return snapshots.read_profile_csv(spark, f"{root}/profiles", "twitch")
+
+
+def csv_snapshot_read_job(spark, sf_dir) -> DataFrame:
+    """Snapshot the Twitch working tables, then read the samples snapshot back with its schema."""
+    run = _run(spark, sf_dir, TWITCH)
+    root = table_path(spark, "csv_snapshots")
+    maintenance.write_snapshots(run, root)
+    return snapshots.read_samples_snapshot(spark, f"{root}/samples", "twitch")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgauge.sources.schemas import IMPRESSIONS_SCHEMA, SAMPLES_SCHEMA, struct_of
+from streamgauge.sources.schemas import IMPRESSIONS_SCHEMA, PROFILE_SCHEMA, SAMPLES_SCHEMA, struct_of
 from streamgauge.sources.sinks import replace_partitions
 
 _CSV_OPTIONS = {
@@ -80,3 +80,8 @@ def read_impressions_snapshot(spark: SparkSession, path: str, platform: str) ->
 def write_profile_csv(profiles: DataFrame, path: str, platform: str) -> None:
     """The replay's output: the profile as a CSV snapshot instead of the table."""
     csv_snapshot_write(profiles, path, platform)
+
+
+def read_profile_csv(spark: SparkSession, path: str, platform: str) -> DataFrame:
+    """Read a profile written by ``write_profile_csv`` with the profile schema."""
+    return csv_snapshot_read(spark, path, platform, PROFILE_SCHEMA)

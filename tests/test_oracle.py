@@ -90,6 +90,8 @@ CASES = [
     (jobs.streamer_hourly_viewers_job, reports_sql.STREAMER_HOURLY_VIEWERS_SQL),
     (jobs.campaign_creator_exposure_job, reports_sql.CAMPAIGN_CREATOR_EXPOSURE_SQL),
     (jobs.creator_profile_trend_job, profile_sql.CREATOR_PROFILE_TREND_SQL),
+    (jobs.csv_snapshot_write_job, profile_sql.TWITCH_PROFILES_SQL),
+    (jobs.csv_snapshot_read_job, profile_sql.TWITCH_SAMPLES_SQL),
 ]
 
 
