@@ -152,3 +152,14 @@ def committed_attempt(spark: SparkSession, stage: str) -> str | None:
 def new_attempt(stage: str) -> str:
     """A fresh attempt folder under ``stage``; earlier attempts are left as they are."""
     return f"{stage.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint folder and read it back.
+
+    Like ``materialize`` it cuts the lineage and fixes nondeterministic
+    columns, but stores columnar, compressed files.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
