@@ -169,7 +169,7 @@ members AS (
            json_extract_string(body, CASE platform WHEN 'twitch' THEN '$.total' ELSE '$.station.upd.fan_cnt' END) END AS raw
   FROM responses
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE
       WHEN body IS NULL THEN 'null_body'
@@ -180,12 +180,12 @@ judged AS (
   FROM members
 ),
 readable AS (
-  SELECT platform, streamerId, fetchedAt, responseId, TRY_CAST(raw AS BIGINT) AS follower FROM judged WHERE reason IS NULL
+  SELECT platform, streamerId, fetchedAt, responseId, TRY_CAST(raw AS BIGINT) AS follower FROM classified WHERE reason IS NULL
 )
 """
 
 FOLLOWER_RESPONSE_QUARANTINE_SQL = f"""WITH {FOLLOWER_READABLE_CTE}
-SELECT responseId, platform, streamerId, fetchedAt, status, reason FROM judged WHERE reason IS NOT NULL
+SELECT responseId, platform, streamerId, fetchedAt, status, reason FROM classified WHERE reason IS NOT NULL
 """
 
 FOLLOWER_GROWTH_SQL = f"""WITH {FOLLOWER_READABLE_CTE},
@@ -231,7 +231,7 @@ FROM cells GROUP BY platform, window_start
 
 STREAMING_LATEST_FOLLOWERS_SQL = f"""WITH {FOLLOWER_READABLE_CTE},
 latest AS (
-  SELECT * FROM judged
+  SELECT * FROM classified
   QUALIFY row_number() OVER (PARTITION BY platform, streamerId ORDER BY fetchedAt DESC, responseId DESC) = 1
 )
 SELECT platform, streamerId, CASE WHEN reason IS NULL THEN TRY_CAST(raw AS BIGINT) ELSE 0 END AS follower, fetchedAt
