@@ -180,7 +180,8 @@ def late_rows_report(sources: Sources, as_of, months: int = 1) -> DataFrame:
         t = F.col(SOURCE_TIME_COLUMNS[name])
 
         def n(cond):
-            return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+            # count() of a conditional is 0 on an empty table, where sum() would be null.
+            return F.count(F.when(cond, F.lit(1)))
 
         frames.append(
             sources.table(name).agg(
