@@ -193,7 +193,10 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: one row of each group stays, with all its columns.
 
-    Rows that repeat a kept doc_id are dropped with the copies they are.
+    Of rows with equal doc_id and text, one stays. Rows without a doc_id all stay.
     """
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -1,7 +1,7 @@
 """Words of a text as 64-bit hashes, and hashes of word runs, for use inside tasks.
 
-A word is a run of characters other than the six ASCII white-space characters;
-A-Z count as a-z. Hashes are the same on every executor and in every run.
+A word is a run of characters other than the six ASCII white-space characters.
+Hashes are the same on every executor and in every run.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ _ODD = np.random.default_rng(20240229).integers(0, 2**63, 64, dtype=np.uint64) *
 
 
 class WordHashes(dict):
-    """Remembers the hashes of words already seen by this task; ``limit`` bounds its memory."""
+    """Remembers the hashes of words already seen by this task; ``limit`` bounds its memory.
 
-    def __init__(self, limit: int = 500_000):
+    A-Z count as a-z unless ``cased``.
+    """
+
+    def __init__(self, cased: bool = False, limit: int = 500_000):
         super().__init__()
+        self.cased = cased
         self.limit = limit
 
     def __missing__(self, word: bytes) -> int:
@@ -27,7 +31,8 @@ class WordHashes(dict):
 
     def of(self, text: str | None) -> np.ndarray:
         """The hash of every word of the whole text, in order (none for a null text)."""
-        words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
+        data = (text or "").encode("utf-8", "surrogatepass")
+        words = (data if self.cased else data.lower()).split()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
