@@ -7,11 +7,12 @@ they agree somewhere in both collections; ``t`` follows from the similarity, so
 that a linked pair is missed with a probability below ``MISSED``.
 
 No bucket is expanded into all its pairs. Documents with equal shingle sets are
-one node. In each bucket all nodes are compared with one pivot, the most copied
-node, and what that links is joined into components. Only nodes that share a
-bucket and still lie in different components are then compared with each other,
-and a pair leaves that join only if its signatures agree often enough. Every
-link is confirmed on the full shingle sets.
+one node. In each bucket all nodes are compared with one pivot, the node that
+meets most others, and what that links is joined into components. Nodes that
+share a bucket and still lie in different components are then searched by their
+rarest shingles: two similar sets must share one early in that order, while a
+variant with too many changes of its own has only these there. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from streamgauge.sources.sinks import stage
 
 #: Bound on the chance that a linked pair meets in no table.
 MISSED = 1e-5
+#: Counters by which shingles are ordered; shingles that share one count as equally rare.
+RARITY_SLOTS = 1 << 18
 
 
 def collection_size(percent: int) -> int:
@@ -60,21 +63,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = stage(
         linkable.groupBy("node").agg(
             F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.first("n_shingles").alias("n_shingles"),
             F.first("signature").alias("signature"),
         ),
         "nodes",
     )
     members = stage(_shared_buckets(nodes, collection_size(percent)), "buckets")
+    sets = stage(_full_sets(docs, nodes.join(members, "node", "left_semi"), shingle_words), "shingle-sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        return stage(_confirmed(pairs, docs, nodes, shingle_words, percent), "links")
-
-    to_pivot = members.where("node <> pivot").where(_sizes_fit("n_shingles", "pivot_shingles", percent))
-    links = confirm(_agreeing(to_pivot.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), nodes, percent))
+    to_pivot = members.join(_pivots(members), "key").where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    links = _confirmed(_agreeing(to_pivot.distinct(), nodes, percent), sets, percent)
     found = stage(connected_components(links.toDF("src", "dst")), "components")
-    late = confirm(_across(members, found, nodes, percent))
+    late = _confirmed(_across(members, found, sets, percent), sets, percent)
     roots = connected_components(found.toDF("src", "dst").unionByName(late.toDF("src", "dst")))
 
     rooted = sketched.join(roots, "node", "left").withColumn("root", F.coalesce("component", "node"))
@@ -117,72 +116,91 @@ def _minhashes(shingles: np.ndarray, salts: np.ndarray) -> np.ndarray:
 
 
 def _shared_buckets(nodes: DataFrame, t: int) -> DataFrame:
-    """(key, node, n_shingles, pivot, pivot_shingles) for every table bucket with two or more nodes."""
+    """(key, node, size) for every table bucket with two or more nodes."""
 
     def collection(first: int) -> Column:
         at = F.col("signature")
         return F.array(*(F.xxhash64(F.lit(first + i), at[first + 2 * i], at[first + 2 * i + 1]) for i in range(t)))
 
     tables = F.transform(collection(0), lambda x: F.transform(collection(2 * t), lambda y: F.xxhash64(x, y)))
-    keyed = nodes.select(F.explode(F.flatten(tables)).alias("key"), "node", "n_shingles", "copies")
-    most_copied = F.min(F.struct((-F.col("copies")).alias("rank"), "node", "n_shingles"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size"), most_copied.alias("pivot")).where("size > 1")
-    return keyed.join(shared, "key").select(
-        "key", "node", "n_shingles", F.col("pivot.node").alias("pivot"), F.col("pivot.n_shingles").alias("pivot_shingles")
-    )
+    keyed = nodes.select(F.explode(F.flatten(tables)).alias("key"), "node")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return keyed.join(shared, "key")
+
 
+def _pivots(members: DataFrame) -> DataFrame:
+    """(key, pivot): in each bucket the node that meets most others over all buckets."""
+    meets = members.groupBy("node").agg(F.sum("size").alias("meets"))
+    ranked = members.join(meets, "node").groupBy("key").agg(F.max(F.struct("meets", "node")).alias("top"))
+    return ranked.select("key", F.col("top.node").alias("pivot"))
 
-def _sizes_fit(a: str, b: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
+def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """(node, shingles) for the wanted nodes, read again from one document of each."""
+
+    def sets(frames):
+        words = WordHashes()
+        for frame in frames:
+            found = [shingle_set(words.of(text), shingle_words) for text in frame["text"]]
+            yield pd.DataFrame({"node": [_digest(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
 
-def _agree(a: str, b: str, percent: int) -> Column:
-    return F.size(F.array_intersect(a, b)) >= least_agreeing(percent)
+    texts = docs.join(wanted.select("doc_id"), "doc_id", "left_semi")
+    # A doc_id that several rows bear can bring the same set twice, or sets that nobody asked for.
+    return texts.mapInPandas(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
 
 
 def _agreeing(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose signatures agree as often as those of linked pairs do."""
     a = nodes.select(F.col("node").alias("a"), F.col("signature").alias("a_signature"))
     b = nodes.select(F.col("node").alias("b"), F.col("signature").alias("b_signature"))
-    return pairs.join(a, "a").join(b, "b").where(_agree("a_signature", "b_signature", percent)).select("a", "b")
+    agree = F.size(F.array_intersect("a_signature", "b_signature")) >= least_agreeing(percent)
+    return pairs.join(a, "a").join(b, "b").where(agree).select("a", "b")
 
 
-def _across(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket, lie in different components and may be similar enough."""
-    placed = members.join(found, "node", "left").select(
-        "key", "node", "n_shingles", F.coalesce("component", "node").alias("component")
-    )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ones = placed.join(mixed.where("low <> high").select("key"), "key").join(nodes.select("node", "signature"), "node")
-    a, b = open_ones.alias("a"), open_ones.alias("b")
+def _across(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in different components that may still be similar enough.
+
+    Searched are the nodes of buckets with several components. All shingles have
+    one order, the rarest first. If two sets are similar enough, the first one
+    they share comes so early in both that enough others can follow.
+    """
+    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    wanted = placed.join(mixed.select("key"), "key", "left_semi").select("node", "component").distinct()
+    searched = stage(sets.join(wanted, "node"), "searched")
+
+    slot = F.col("shingle").bitwiseAND(RARITY_SLOTS - 1).alias("slot")
+    counts = searched.select(F.explode("shingles").alias("shingle")).groupBy(slot).count().toPandas()
+    common = np.zeros(RARITY_SLOTS, np.int64)
+    common[counts["slot"].to_numpy(np.int64)] = counts["count"].to_numpy()
+
+    def rarest(frames):
+        for frame in frames:
+            for node, shingles, component in zip(frame["node"], frame["shingles"], frame["component"], strict=True):
+                size = len(shingles)
+                first = np.lexsort((shingles, common[shingles & (RARITY_SLOTS - 1)]))[: size - -(-percent * size // 100) + 1]
+                yield pd.DataFrame(
+                    {"shingle": shingles[first], "node": node, "component": component, "size": size, "after": size - np.arange(len(first))}
+                )
+
+    early = stage(searched.select("node", "shingles", "component").mapInPandas(
+        rarest, "shingle long, node binary, component binary, size long, after long"
+    ), "rarest")
+    a, b = early.alias("a"), early.alias("b")
     may_link = (
-        (F.col("a.key") == F.col("b.key"))
+        (F.col("a.shingle") == F.col("b.shingle"))
         & (F.col("a.component") < F.col("b.component"))
-        & _sizes_fit("a.n_shingles", "b.n_shingles", percent)
-        & _agree("a.signature", "b.signature", percent)
+        & ((100 + percent) * F.least("a.after", "b.after") >= percent * (F.col("a.size") + F.col("b.size")))
     )
     return a.join(b, may_link).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough by their full shingle sets."""
-    pairs = stage(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(nodes.join(wanted, "node", "left_semi").select("doc_id"), "doc_id", "left_semi")
-
-    def sets(frames):
-        words = WordHashes()
-        for frame in frames:
-            found = [shingle_set(words.of(text), shingle_words) for text in frame["text"]]
-            yield pd.DataFrame({"node": [_digest(s) for s in found], "shingles": [s.view(np.int64) for s in found]})
-
-    # A doc_id that several rows bear can bring the same set twice, or sets that nobody asked for.
-    full = texts.mapInPandas(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
-    both = pairs.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
+    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
+    shared = both.withColumn("shared", F.size(F.array_intersect("a_set", "b_set")))
     union = F.size("a_set") + F.size("b_set") - F.col("shared")
-    return both.withColumn("shared", shared).where(100 * F.col("shared") >= percent * union).select("a", "b")
+    return stage(shared.where(100 * F.col("shared") >= percent * union).select("a", "b"), "links")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
