@@ -54,7 +54,6 @@ class PlatformSpec:
     keep_unknown_categories: bool
     account_column: str
     follower_json_path: str
-    profile_table: str
 
     def broadcast_column(self, shared: str) -> str:
         return dict(self.broadcast_columns)[shared]
@@ -76,7 +75,6 @@ TWITCH = PlatformSpec(
     keep_unknown_categories=False,
     account_column="creatorTwitchOriginalId",
     follower_json_path="$.total",
-    profile_table="creatorDetail",
 )
 
 AFREECA = PlatformSpec(
@@ -93,7 +91,6 @@ AFREECA = PlatformSpec(
     keep_unknown_categories=True,
     account_column="afreecaId",
     follower_json_path="$.station.upd.fan_cnt",
-    profile_table="creatorDetailAfreeca",
 )
 
 PLATFORMS = {TWITCH.name: TWITCH, AFREECA.name: AFREECA}

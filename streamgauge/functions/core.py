@@ -73,7 +73,13 @@ def daypart_order(label: Column | str) -> Column:
     return expr
 
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+
+
+def _is_json(body: Column) -> Column:
+    """Whether the whole body is one JSON value; the parser alone accepts text after it."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
 
 
 def _member(body: Column, json_path: str) -> Column:
@@ -90,7 +96,7 @@ def follower_count(body: Column | str, json_path: str) -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     raw = _member(b, json_path)
-    return F.coalesce(F.when(raw.rlike(_DIGITS), raw.try_cast("long")), F.lit(0).cast("long"))
+    return F.coalesce(F.when(_is_json(b) & raw.rlike(_DIGITS), raw.try_cast("long")), F.lit(0).cast("long"))
 
 
 def follower_count_problem(body: Column | str, json_path: str) -> Column:
@@ -101,11 +107,10 @@ def follower_count_problem(body: Column | str, json_path: str) -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     raw = _member(b, json_path)
-    valid = F.get_json_object(b, "$").isNotNull()
     readable = raw.rlike(_DIGITS) & raw.try_cast("long").isNotNull()
     return (
         F.when(b.isNull(), F.lit("null_body"))
-        .when(~valid, F.lit("invalid_json"))
+        .when(~_is_json(b), F.lit("invalid_json"))
         .when(raw.isNull(), F.lit("missing_count"))
         .when(~readable, F.lit("bad_count"))
     )

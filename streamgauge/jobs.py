@@ -21,8 +21,7 @@ from streamgauge.plans import maintenance
 from streamgauge.plans.profiles import PlatformRun
 from streamgauge.plans.refresh import publish_profiles, read_profile_table, refresh_profiles, refresh_rows
 from streamgauge.sources import snapshots
-from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
-from streamgauge.sources.sinks import materialize, replace_partitions, restart_root, stream_path, table_path
+from streamgauge.sources.sinks import read_partitions, read_table, replace_table, restart_root, stream_path, table_path
 from streamgauge.sources.tables import Sources, source_scan
 from streamgauge.streaming import jobs as stream_jobs
 from streamgauge.version import code_fingerprint
@@ -153,7 +152,10 @@ def follower_counts_job(spark, sf_dir) -> DataFrame:
 
 
 def follower_fetch_list_job(spark, sf_dir) -> DataFrame:
-    return _run(spark, sf_dir).follower_fetch_list
+    """Write the list of accounts that the crawler fetches next; return it."""
+    path = table_path(spark, "follower_fetch_list")
+    replace_table(_run(spark, sf_dir).follower_fetch_list, path)
+    return read_table(spark, path, "streamerId string, last_fetched timestamp_ntz")
 
 
 def assemble_profile_job(spark, sf_dir) -> DataFrame:
@@ -233,13 +235,13 @@ def unknown_creator_activity_job(spark, sf_dir) -> DataFrame:
 
 
 def poll_quarantine_job(spark, sf_dir) -> DataFrame:
-    """Split the polls into quarantined and clean tables; return the quarantined rows."""
-    quarantined, clean = audits.poll_quarantine(_sources(spark, sf_dir))
-    quarantined.write.mode("overwrite").partitionBy("platform").parquet(table_path(spark, "poll_quarantine"))
-    clean.write.mode("overwrite").partitionBy("platform").parquet(table_path(spark, "clean_polls"))
-    return spark.read.parquet(table_path(spark, "poll_quarantine")).select(
-        "platform", "streamId", "viewer", "gameId", "time", "reason"
-    )
+    """Write all polls in one pass, the quarantined apart from the clean ones; return the quarantined rows."""
+    path = table_path(spark, "checked_polls")
+    checked = audits.poll_quality(_sources(spark, sf_dir)).withColumn("quarantined", F.col("reason").isNotNull())
+    columns = ("platform", "streamId", "viewer", "gameId", "time", "reason")
+    replace_table(checked.select(*columns, "quarantined"), path, ("quarantined",))
+    schema = "platform string, streamId string, viewer bigint, gameId string, time timestamp_ntz, reason string"
+    return read_table(spark, path, f"{schema}, quarantined boolean").where("quarantined").select(*columns)
 
 
 def poll_gap_sessions_job(spark, sf_dir) -> DataFrame:
@@ -247,11 +249,14 @@ def poll_gap_sessions_job(spark, sf_dir) -> DataFrame:
 
 
 def follower_response_quarantine_job(spark, sf_dir) -> DataFrame:
-    """Write unreadable responses to their own table; return them."""
+    """Write unreadable responses to one table and the readable ones, unchanged, to another; return the former."""
     responses = _sources(spark, sf_dir).table("follower_responses")
     path = table_path(spark, "follower_response_quarantine")
-    followers.follower_response_quarantine(responses).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    quarantined = followers.follower_response_quarantine(responses)
+    replace_table(quarantined, path)
+    found = read_table(spark, path, quarantined.schema)
+    replace_table(responses.join(found.select("responseId"), "responseId", "left_anti"), table_path(spark, "readable_responses"))
+    return found
 
 
 def follower_growth_job(spark, sf_dir) -> DataFrame:
@@ -317,7 +322,14 @@ def approx_heavy_categories_job(spark, sf_dir) -> DataFrame:
 
 
 def follower_history_job(spark, sf_dir) -> DataFrame:
-    return followers.follower_history(_sources(spark, sf_dir).table("follower_responses"))
+    """Bring the table of follower-count intervals up to date with all landed responses; return it.
+
+    Responses can land late and change closed intervals, so these are derived anew.
+    """
+    path = table_path(spark, "follower_history")
+    history = followers.follower_history(_sources(spark, sf_dir).table("follower_responses"))
+    replace_table(history, path)
+    return read_table(spark, path, history.schema)
 
 
 # --- snapshots, sinks and history -----------------------------------------
@@ -354,7 +366,7 @@ def profile_replace_sink_job(spark, sf_dir) -> DataFrame:
     """Publish last week's Twitch profile, then replace it with this run's; return the table."""
     src = _sources(spark, sf_dir)
     path = table_path(spark, PROFILE_TABLE)
-    maintenance.replace_profile_table(src, path, TWITCH, maintenance.days_before(DEFAULT_AS_OF, 7))
+    maintenance.replace_profile_table(src, path, TWITCH, maintenance.days_before(DEFAULT_AS_OF, 7), keep_if_empty=False)
     maintenance.replace_profile_table(src, path, TWITCH, DEFAULT_AS_OF)
     return read_profile_table(spark, path, "twitch")
 
@@ -364,11 +376,8 @@ def profile_merge_upsert_job(spark, sf_dir) -> DataFrame:
     src = _sources(spark, sf_dir)
     path = table_path(spark, "profile_store")
     standing = refresh_rows(src, maintenance.days_before(DEFAULT_AS_OF, 7)).withColumn("updated", F.lit(False))
-    replace_partitions(materialize(standing), path, ["platform"])
-    maintenance.upsert_profile_store(spark, path, refresh_rows(src, DEFAULT_AS_OF))
-    return spark.read.schema(f"updated boolean, {PROFILE_SCHEMA}, platform string").parquet(path).select(
-        "platform", "updated", *PROFILE_COLUMNS
-    )
+    maintenance.replace_profile_store(standing, path)
+    return maintenance.upsert_profile_store(spark, path, refresh_rows(src, DEFAULT_AS_OF))
 
 
 def profile_change_log_job(spark, sf_dir) -> DataFrame:
@@ -379,10 +388,13 @@ def profile_change_log_job(spark, sf_dir) -> DataFrame:
 
 
 def unified_polls_job(spark, sf_dir) -> DataFrame:
-    """Land both platforms' polls partitioned by platform and day; return the landed table."""
+    """Land both platforms' polls partitioned by platform and day; return the days that this run landed."""
     path = table_path(spark, "unified_polls")
-    maintenance.land_unified_polls(maintenance.unified_polls(_sources(spark, sf_dir)), path)
-    return maintenance.read_unified_polls(spark, path)
+    polls = maintenance.unified_polls(_sources(spark, sf_dir))
+    maintenance.land_unified_polls(polls, path)
+    table, days = maintenance.read_unified_polls(spark, path), polls.select("platform", "day").distinct()
+    same = (table["platform"] == days["platform"]) & table["day"].eqNullSafe(days["day"])
+    return table.join(days, same, "left_semi")
 
 
 def profile_backfill_job(spark, sf_dir) -> DataFrame:
@@ -402,10 +414,14 @@ def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------
 
+#: Raise with any change of a streaming job's grouping or state, which starts its table anew.
+STREAM_STATE_FORMAT = 1
+
+
 def _stream_dirs(spark, sf_dir: str, name: str) -> tuple[str, str]:
     """(output table, checkpoint folder) of a streaming job over one input folder."""
     # State belongs to one input folder and one output table: key it by both.
-    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, 'streaming')}|{code_fingerprint()}"
+    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, 'streaming')}|{STREAM_STATE_FORMAT}"
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return table_path(spark, f"streaming/{key}/{name}"), f"{restart_root(spark)}/streaming/{key}/{name}"
 
@@ -417,13 +433,13 @@ def _stream_of(spark, sf_dir: str, table: str):
 def streaming_ad_tick_counts_job(spark, sf_dir) -> DataFrame:
     table, ckpt = _stream_dirs(spark, sf_dir, "ad_tick_counts")
     stream_jobs.ad_tick_counts_stream(_stream_of(spark, sf_dir, "campaign_log"), table, ckpt, DEFAULT_AS_OF)
-    return spark.read.schema("creatorId string, ticks bigint").parquet(table)
+    return read_partitions(spark, table, "creatorId string, ticks bigint")
 
 
 def streaming_daily_clicks_job(spark, sf_dir) -> DataFrame:
     table, ckpt = _stream_dirs(spark, sf_dir, "daily_clicks")
     stream_jobs.daily_clicks_stream(_stream_of(spark, sf_dir, "tracking"), table, ckpt, DEFAULT_AS_OF)
-    return spark.read.schema("creatorId string, clicks bigint, day date").parquet(table).select("creatorId", "day", "clicks")
+    return read_partitions(spark, table, "creatorId string, clicks bigint, day date").select("creatorId", "day", "clicks")
 
 
 def streaming_stream_stats_job(spark, sf_dir) -> DataFrame:

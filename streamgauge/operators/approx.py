@@ -45,7 +45,7 @@ def approx_category_reach(sources: Sources, as_of, rsd: float = 0.01, config: Pr
     for spec in PLATFORMS.values():
         per_stream = polls(sources, spec).groupBy("streamId", "gameId").agg(F.count(F.lit(1)).alias("polls"))
         month = broadcasts(sources, spec).where(in_window("startDate", as_of, config.window_months))
-        known = F.broadcast(categories(sources, spec).select("gameId"))
+        known = categories(sources, spec).select("gameId")
         frames.append(
             per_stream.join(month.select("streamId", "streamerId"), "streamId", "inner")
             .join(known, "gameId", "left_semi")

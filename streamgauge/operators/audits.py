@@ -67,7 +67,7 @@ def unknown_categories(sources: Sources) -> DataFrame:
             .groupBy("gameId", "streamId")
             .agg(F.count(F.lit(1)).alias("polls"))
         )
-        known = F.broadcast(categories(sources, spec).select("gameId"))
+        known = categories(sources, spec).select("gameId")
         frames.append(
             per_stream.join(known, "gameId", "left_anti")
             .groupBy("gameId")
@@ -226,7 +226,7 @@ def poll_quality(sources: Sources) -> DataFrame:
         p = (
             platform_polls(sources, spec)
             .join(known_streams, "streamId", "left")
-            .join(F.broadcast(known_games), "gameId", "left")
+            .join(known_games, "gameId", "left")
         )
         reason = (
             F.when(F.col("_has_stream").isNull(), F.lit("orphan"))

@@ -11,6 +11,7 @@ from streamgauge.config import PLATFORMS, ProfileConfig
 from streamgauge.functions import as_of_literal, r0
 from streamgauge.operators.samples import broadcasts, polls
 from streamgauge.plans.profiles import PlatformRun
+from streamgauge.sources.sinks import materialize
 from streamgauge.sources.tables import Sources
 
 DEFAULT_CONFIG = ProfileConfig()
@@ -41,13 +42,10 @@ def weekly_audience(sources: Sources, spec, accounts: DataFrame, as_of) -> DataF
     )
 
 
-def trend_forecast(
-    weekly: DataFrame, as_of, smoothing: float = 0.3, lookback_weeks: int = 12
-) -> DataFrame:
+def trend_forecast(weekly: DataFrame, as_of, smoothing: float = 0.3) -> DataFrame:
     """Each account's audience forecast: an exponentially weighted mean of its weekly audience.
 
-    Weeks within ``lookback_weeks`` of the week of ``as_of`` are weighted
-    (1 - smoothing) ** age, age in weeks; on held-out weeks this beat a
+    Every week is weighted (1 - smoothing) ** age, age in weeks; on held-out weeks this beat a
     least-squares trend by more than half the error, which overreacts to a few
     noisy weeks. The trend slope is still reported. Everything is a sum over
     the account's weeks (a combinable aggregate). The forecast is rounded half
@@ -55,9 +53,7 @@ def trend_forecast(
     """
     anchor = _week(F.to_date(as_of_literal(as_of)))
     x = F.datediff(F.col("week_start"), anchor) / F.lit(7.0)
-    recent = weekly.select("streamerId", "week_start", "viewer", x.alias("x")).where(
-        F.col("x") > F.lit(-float(lookback_weeks))
-    )
+    recent = weekly.select("streamerId", "week_start", "viewer", x.alias("x"))
     weight = F.pow(F.lit(1.0 - smoothing), -F.col("x"))
     sums = recent.groupBy("streamerId").agg(
         F.count(F.lit(1)).alias("weeks"),
@@ -140,10 +136,13 @@ def creator_segments(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = segment_features(profiles)
-    out = []
+    feats = materialize(segment_features(profiles))
+    nobody = feats.select("platform", "creatorId", F.lit(0).alias("segment"), F.lit(0.0).alias("distance")).limit(0)
+    out = [nobody]
     for name in PLATFORMS:
         part = feats.where(F.col("platform") == F.lit(name))
+        if part.isEmpty():
+            continue
         vec = VectorAssembler(inputCols=list(FEATURE_NAMES), outputCol="raw").transform(part)
         scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamgauge.config import PLATFORMS
-from streamgauge.sources.sinks import materialize
+from streamgauge.operators.components import connected_components
+
+_LAST = "\U0010ffff"
 
 
 def account_edges(creator_info: DataFrame) -> DataFrame:
@@ -22,33 +24,15 @@ def account_edges(creator_info: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames).distinct()
 
 
-def connected_creators(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(creatorId, group_id): the smallest creatorId reachable through shared accounts.
-
-    Label propagation on the creator-account graph: each round, an account
-    takes the smallest label of its creators, then a creator the smallest
-    label of its accounts. Both steps are grouped minimums (a combinable
-    aggregate, so an account shared by a huge number of creators costs one
-    partial per task). Each round's labels are checkpointed to cut lineage,
-    and the loop ends when no label changes; the number of rounds follows the
-    graph's diameter, not its size.
-    """
-    labels = materialize(edges.select("creatorId").distinct().withColumn("label", F.col("creatorId")))
-    for _ in range(max_rounds):
-        node_label = edges.join(labels, "creatorId").groupBy("node").agg(F.min("label").alias("node_label"))
-        proposed = edges.join(node_label, "node").groupBy("creatorId").agg(F.min("node_label").alias("proposed"))
-        updated = materialize(
-            labels.join(proposed, "creatorId", "left").select(
-                "creatorId",
-                F.least("label", F.coalesce("proposed", F.col("label"))).alias("label"),
-                (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
-            )
-        )
-        moved = updated.where("changed").limit(1).count()
-        labels = updated.select("creatorId", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+def connected_creators(edges: DataFrame) -> DataFrame:
+    """(creatorId, group_id): the smallest creatorId reachable through shared accounts."""
+    # The prefix sorts accounts after all creators, so a component's smallest node is a creator.
+    links = edges.select(F.col("creatorId").alias("src"), F.concat(F.lit(_LAST), "node").alias("dst"))
+    return (
+        connected_components(links)
+        .where(~F.startswith("node", F.lit(_LAST)))
+        .select(F.col("node").alias("creatorId"), F.col("component").alias("group_id"))
+    )
 
 
 def shared_account_groups(creator_info: DataFrame) -> DataFrame:

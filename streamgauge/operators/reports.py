@@ -38,7 +38,7 @@ def category_audience_ranking(sources: Sources, as_of, config: ProfileConfig = D
         cats = categories(sources, spec).select("gameId", F.col("gameName").alias("name"))
         per_streamer = (
             per_stream.join(_month_broadcasts(sources, spec, as_of, config).select("streamId", "streamerId"), "streamId")
-            .join(F.broadcast(cats), "gameId", "inner")
+            .join(cats, "gameId", "inner")
             .groupBy("gameId", "name", "streamerId")
             .agg(F.sum("polls").alias("polls"), F.sum("vsum").alias("vsum"), F.sum("vn").alias("vn"))
         )

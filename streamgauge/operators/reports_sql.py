@@ -112,7 +112,6 @@ weekly AS (
 ),
 aged AS (
   SELECT *, date_diff('day', DATE '2025-12-29', week_start) / 7.0::DOUBLE AS x FROM weekly
-  WHERE date_diff('day', DATE '2025-12-29', week_start) / 7.0::DOUBLE > -12.0::DOUBLE
 ),
 sums AS (
   SELECT streamerId, count(*)::BIGINT AS weeks, sum(x) AS sx, sum(viewer) AS sy, sum(x * viewer) AS sxy,

@@ -95,8 +95,8 @@ def _with_category_names(df: DataFrame, cats: DataFrame, spec: PlatformSpec) ->
     # The category dictionaries are fixed, small dimension tables, so they are
     # broadcast; polls never shuffle for the name lookup.
     if spec.keep_unknown_categories:
-        return df.where(F.col("gameId").isNotNull()).join(F.broadcast(cats), "gameId", "left")
-    return df.join(F.broadcast(cats), "gameId", "inner")
+        return df.where(F.col("gameId").isNotNull()).join(cats, "gameId", "left")
+    return df.join(cats, "gameId", "inner")
 
 
 def samples(streams: DataFrame, poll_rows: DataFrame, cats: DataFrame, spec: PlatformSpec) -> DataFrame:

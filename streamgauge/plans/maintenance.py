@@ -15,7 +15,18 @@ from streamgauge.plans.profiles import PlatformRun, with_platform
 from streamgauge.plans.refresh import publish_profiles, refresh_rows
 from streamgauge.sources import snapshots
 from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
-from streamgauge.sources.sinks import committed_attempt, materialize, new_attempt, replace_partitions, run_folder
+from streamgauge.sources.sinks import (
+    children,
+    committed,
+    committed_attempt,
+    materialize,
+    new_attempt,
+    read_partitions,
+    read_table,
+    replace_partitions,
+    replace_table,
+    run_folder,
+)
 from streamgauge.sources.tables import Sources
 
 PROFILE_KEY = ["platform", "creatorId"]
@@ -56,10 +67,12 @@ def replay_profiles(
 
 # --- profile tables -------------------------------------------------------
 
-def replace_profile_table(sources: Sources, path: str, platform, as_of=DEFAULT_AS_OF) -> DataFrame:
+def replace_profile_table(
+    sources: Sources, path: str, platform, as_of=DEFAULT_AS_OF, keep_if_empty: bool = True
+) -> DataFrame:
     """Replace one platform's profile table with a fresh run for ``as_of``; return its rows."""
     spec = platform_spec(platform)
-    return publish_profiles(PlatformRun(sources, spec, as_of).profiles, path, spec.name)
+    return publish_profiles(PlatformRun(sources, spec, as_of).profiles, path, spec.name, keep_if_empty)
 
 
 def merge_profiles(standing: DataFrame, new: DataFrame) -> DataFrame:
@@ -78,11 +91,18 @@ def merge_profiles(standing: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def upsert_profile_store(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
-    """Merge ``new`` into the profile store at ``path`` (partitioned by platform)."""
-    standing = spark.read.schema(f"updated boolean, {PROFILE_SCHEMA}, platform string").parquet(path)
-    merged = materialize(merge_profiles(standing, new))
-    replace_partitions(merged, path, ["platform"])
-    return merged
+    """Merge ``new`` into the profile store at ``path``; return the store."""
+    replace_profile_store(merge_profiles(read_profile_store(spark, path), new), path)
+    return read_profile_store(spark, path)
+
+
+def replace_profile_store(rows: DataFrame, path: str) -> None:
+    replace_table(rows, path, ("platform",))
+
+
+def read_profile_store(spark: SparkSession, path: str) -> DataFrame:
+    store = read_table(spark, path, f"updated boolean, {PROFILE_SCHEMA}, platform string")
+    return store.select("platform", "updated", *PROFILE_COLUMNS)
 
 
 def profile_change_log(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -123,13 +143,16 @@ def unified_polls(sources: Sources) -> DataFrame:
 
 
 def land_unified_polls(polls: DataFrame, path: str) -> None:
-    """Write polls partitioned by (platform, day); a rerun replaces only the days it holds."""
-    replace_partitions(polls, path, ["platform", "day"])
+    """Write polls partitioned by (platform, day); a rerun replaces only the days it holds.
+
+    Rebalancing gives a small day one file and splits a large one by size.
+    """
+    replace_partitions(polls.hint("rebalance", "platform", "day"), path, ["platform", "day"])
 
 
 def read_unified_polls(spark: SparkSession, path: str) -> DataFrame:
     schema = "streamId string, viewer bigint, gameId string, time timestamp_ntz, platform string, day date"
-    return spark.read.schema(schema).parquet(path).select("platform", "streamId", "viewer", "gameId", "time", "day")
+    return read_partitions(spark, path, schema).select("platform", "streamId", "viewer", "gameId", "time", "day")
 
 
 # Run dates of the default profile history: four weekly runs and the month end.
@@ -147,11 +170,10 @@ def _stamp(as_of) -> str:
 
 
 def profile_backfill(sources: Sources, path: str, dates=DEFAULT_BACKFILL_DATES, work_dir: str | None = None) -> None:
-    """Recompute both platforms' profiles for each run date into a history partitioned by date.
+    """Replace the profile history at ``path`` with both platforms' profiles for each run date.
 
     Each date has its own window, targets and follower responses, so dates
-    never influence each other; rewriting one date replaces only its
-    partition. The poll cells do not depend on the date: they are computed
+    never influence each other. The poll cells do not depend on the date: they are computed
     once per platform into ``work_dir`` (default: a new folder under the
     checkpoint folder) and shared by every date, so the poll table is read
     once for the whole backfill.
@@ -165,11 +187,11 @@ def profile_backfill(sources: Sources, path: str, dates=DEFAULT_BACKFILL_DATES,
         cells[spec.name] = spark.read.parquet(target)
     frames = [refresh_rows(sources, d, poll_cells=cells).select(F.lit(_stamp(d)).alias("run"), "*") for d in dates]
     history = reduce(lambda a, b: a.unionByName(b), frames)
-    replace_partitions(history, path, ["run"])
+    replace_table(history, path, ("run",))
 
 
 def read_profile_history(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.schema(f"platform string, {PROFILE_SCHEMA}, run string").parquet(path)
+    df = read_table(spark, path, f"platform string, {PROFILE_SCHEMA}, run string")
     return df.select(
         F.to_timestamp_ntz(F.col("run"), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("as_of"), "platform", *PROFILE_COLUMNS
     )
@@ -197,12 +219,17 @@ def checkpointed_refresh(
 
     Per platform, the impressions and the reduced samples (the poll rollup
     every metric reads) are written as restart points, then the profile rows.
-    A rerun with the same ``run_dir`` reuses every stage that committed and
-    recomputes only the rest. The profile tables are replaced once, at the
-    end, from the stored profile rows.
+    After a failure, a rerun with the same ``run_dir`` reuses every stage that
+    committed and recomputes only the rest. The profile tables are replaced at
+    the end, from the stored profile rows, and that finishes the run: the next
+    one starts afresh.
     """
     config = config or ProfileConfig()
     spark = sources.spark
+    runs = children(spark, run_dir, "run=")
+    if not runs or committed(spark, f"{runs[-1]}/finished"):
+        runs.append(f"{run_dir}/run={len(runs):08d}")
+    run_dir = runs[-1]
     staged = {}
     for spec in PLATFORMS.values():
         base = f"{run_dir}/{spec.name}"
@@ -213,8 +240,8 @@ def checkpointed_refresh(
         staged[spec.name] = _reuse_or_write(spark, f"{base}/profiles", lambda: resumed.profiles.select(*PROFILE_COLUMNS))
     out = []
     for name, rows in staged.items():
-        replace_partitions(with_platform(rows, name), table, ["platform"])
-        out.append(with_platform(rows, name))
+        out.append(with_platform(publish_profiles(rows, table, name), name))
+    spark.range(1).write.parquet(f"{run_dir}/finished")
     return out[0].unionByName(out[1])
 
 

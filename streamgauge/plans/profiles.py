@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +34,7 @@ from streamgauge.operators import (
     schedule,
     targets,
 )
+from streamgauge.sources.sinks import materialize
 from streamgauge.sources.tables import Sources
 
 
@@ -57,28 +57,8 @@ class PlatformRun:
     given_samples: DataFrame | None = None
     given_poll_cells: DataFrame | None = None
 
-    keep_shared: bool = True
-
     def __post_init__(self):
         self.platform = platform_spec(self.platform)
-        self._kept: list[DataFrame] = []
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a stage read by several later stages (memory, spilling to disk).
-
-        A lost executor's blocks are recomputed from lineage. ``release``
-        frees them once the run's results are written.
-        """
-        if not self.keep_shared:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
-
-    def release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
 
     @property
     def spec(self) -> PlatformSpec:
@@ -100,8 +80,8 @@ class PlatformRun:
     @cached_property
     def targets(self) -> DataFrame:
         # Read by the impressions, the broadcast semi join and the follower
-        # lookup: kept once per run instead of rescanning the tick log.
-        return self._keep(targets.target_creators(self.tick_counts, self.sources.table("creator_info"), self.spec))
+        # lookup: written once per run instead of rescanning the tick log.
+        return materialize(targets.target_creators(self.tick_counts, self.sources.table("creator_info"), self.spec))
 
     @cached_property
     def impressions(self) -> DataFrame:

@@ -8,27 +8,27 @@ from pyspark.sql import DataFrame
 from streamgauge.config import DEFAULT_AS_OF, PLATFORMS, ProfileConfig
 from streamgauge.plans.profiles import PlatformRun, with_platform
 from streamgauge.sources.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
-from streamgauge.sources.sinks import materialize, read_partition, replace_partitions
+from streamgauge.sources.sinks import materialize, read_table, replace_table
 from streamgauge.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
 
-def publish_profiles(profiles: DataFrame, path: str, platform: str) -> DataFrame:
+def publish_profiles(profiles: DataFrame, path: str, platform: str, keep_if_empty: bool = True) -> DataFrame:
     """Replace one platform's profile table with ``profiles``; return the rows.
 
-    The rows are computed into the checkpoint folder first, then written with
-    a dynamic partition overwrite of the platform's partition: an empty result
-    leaves the old rows, and a failure before commit leaves them too.
+    The rows are computed once before they are written. A failure leaves the old
+    table whole, and so does an empty result unless ``keep_if_empty`` is off.
     """
-    staged = materialize(with_platform(profiles.select(*PROFILE_COLUMNS), platform))
-    replace_partitions(staged, path, ["platform"])
-    return staged.drop("platform")
+    staged = materialize(profiles.select(*PROFILE_COLUMNS))
+    if not (keep_if_empty and staged.isEmpty()):
+        replace_table(staged, f"{path}/platform={platform}")
+    return staged
 
 
 def read_profile_table(spark, path: str, platform: str) -> DataFrame:
     """The current rows of one platform's profile table."""
-    return read_partition(spark, path, PROFILE_SCHEMA, platform=platform).select(*PROFILE_COLUMNS)
+    return read_table(spark, f"{path}/platform={platform}", PROFILE_SCHEMA).select(*PROFILE_COLUMNS)
 
 
 def refresh_profiles(

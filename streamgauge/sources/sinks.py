@@ -1,15 +1,16 @@
 """Where results go: table folders, restart points and replace-style writes.
 
-A "replace" is Spark's dynamic partition overwrite on a table partitioned by
-its replacement unit (platform, day, run date). New files are staged by the
-write job and swapped in only when the job commits, so a failed write leaves
-the old partition in place, and an empty result has no partition to swap in,
-which leaves the old rows untouched.
+A replaced table is a folder of versions. Each write goes to a new version,
+which readers see from the moment it commits, so a failure at any point leaves
+the table as it was, and an empty result is a version like any other. Older
+versions are left for the store's own clean-up rules. Tables that grow by
+partition (days, stream batches) use Spark's dynamic partition overwrite.
 """
 
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,14 +68,26 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
     writer.format(fmt).save(path)
 
 
-def read_partition(spark: SparkSession, path: str, schema: str, **equals) -> DataFrame:
-    """Rows of a partitioned table, restricted to the given partition values (pruned at listing)."""
-    from pyspark.sql import functions as F
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet", **options) -> None:
+    """Write ``df`` as the new content of the table at ``path``."""
+    version = f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).options(**options).format(fmt).save(version)
 
-    df = spark.read.schema(f"{schema}, " + ", ".join(f"{k} string" for k in equals)).parquet(path)
-    for k, v in equals.items():
-        df = df.where(F.col(k) == F.lit(v))
-    return df.drop(*equals)
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the current content of a replaced table, if it was ever written."""
+    return _last_committed(spark, path, "version=")
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The current rows of a replaced table; none if it was never written."""
+    version = current_version(spark, path)
+    return spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a table that grows by partition; none if nothing was ever written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def write_jdbc_replace(df: DataFrame, url: str, table: str, properties: dict, batchsize: int = 10000) -> bool:
@@ -135,18 +148,23 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The folders in ``folder`` whose names start with ``prefix``, in name order."""
+    if not path_exists(spark, folder):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    paths = [status.getPath() for status in found if status.isDirectory()]
+    return sorted(path.toString() for path in paths if path.getName().startswith(prefix))
+
+
+def _last_committed(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    return next((path for path in reversed(children(spark, folder, prefix)) if committed(spark, path)), None)
+
+
 def committed_attempt(spark: SparkSession, stage: str) -> str | None:
     """The folder of a committed attempt under ``stage`` (``attempt=<id>`` subfolders), if any."""
-    if not path_exists(spark, stage):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(stage)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("attempt=") and committed(spark, status.getPath().toString()):
-            return status.getPath().toString()
-    return None
+    return _last_committed(spark, stage, "attempt=")
 
 
 def new_attempt(stage: str) -> str:

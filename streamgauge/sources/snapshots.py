@@ -1,7 +1,7 @@
 """CSV snapshots of the working tables, for debugging replays.
 
-Snapshots are UTF-8 CSV with a header, one folder per platform (a dynamic
-partition overwrite replaces only that platform's folder). Text holding the
+Snapshots are UTF-8 CSV with a header, one table per platform, which each write
+replaces, also with an empty result. Text holding the
 delimiter, quotes or line breaks is quoted with doubled quotes, padding
 spaces are kept as stored; a null is an
 empty field and an empty text is ``""``, so both survive a read with the
@@ -11,10 +11,9 @@ declared schema, as do leading zeros in IDs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from streamgauge.sources.schemas import IMPRESSIONS_SCHEMA, PROFILE_SCHEMA, SAMPLES_SCHEMA, struct_of
-from streamgauge.sources.sinks import replace_partitions
+from streamgauge.sources.sinks import current_version, replace_table
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -49,16 +48,18 @@ _READ_OPTIONS = {
 
 def csv_snapshot_write(df: DataFrame, path: str, platform: str) -> None:
     """Write ``df`` as the platform's CSV snapshot under ``path``, replacing only that platform."""
-    tagged = df.select("*", F.lit(platform).alias("platform"))
-    replace_partitions(tagged, path, ["platform"], fmt="csv", **_CSV_OPTIONS)
+    replace_table(df, f"{path.rstrip('/')}/platform={platform}", fmt="csv", **_CSV_OPTIONS)
 
 
 def csv_snapshot_read(spark: SparkSession, path: str, platform: str, schema: str) -> DataFrame:
-    """Read one platform's snapshot with its declared schema (IDs stay text)."""
+    """Read one platform's snapshot with its declared schema (IDs stay text); no rows if there is none."""
+    version = current_version(spark, f"{path.rstrip('/')}/platform={platform}")
+    if version is None:
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(struct_of(schema))
     for k, v in _READ_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(f"{path.rstrip('/')}/platform={platform}")
+    return reader.csv(version)
 
 
 def write_samples_snapshot(samples: DataFrame, path: str, platform: str) -> None:

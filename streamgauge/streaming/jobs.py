@@ -20,7 +20,7 @@ from streamgauge.operators.followers import follower_of_row
 from streamgauge.operators.samples import broadcasts, categories, samples, target_streams
 from streamgauge.operators.targets import ad_tick_counts, cpm_ticks, target_creators
 from streamgauge.sources.schemas import SAMPLES_SCHEMA, SOURCE_SCHEMAS, struct_of
-from streamgauge.sources.sinks import replace_partitions
+from streamgauge.sources.sinks import read_partitions, replace_partitions
 from streamgauge.sources.tables import Sources, conform
 from streamgauge.streaming.upsert import bucket, overwrite_batch, upsert_batch
 
@@ -111,7 +111,7 @@ def stream_stats_stream(
 
 def read_stream_stats(spark: SparkSession, table: str) -> DataFrame:
     schema = "streamerId string, streamId string, viewer double, peakview bigint, polls bigint, last_time timestamp_ntz, bucket int"
-    return spark.read.schema(schema).parquet(table).drop("bucket")
+    return read_partitions(spark, table, schema).drop("bucket")
 
 
 def shared_poll_stream(streams_by_platform: dict[str, DataFrame]) -> DataFrame:
@@ -145,7 +145,7 @@ def concurrent_audience_stream(polls: DataFrame, table: str, checkpoint: str, mi
 def concurrent_audience(spark: SparkSession, table: str) -> DataFrame:
     """Platform-wide live audience per window: the sum of the broadcasts' mean audiences."""
     schema = "window_start timestamp_ntz, streamId string, polls bigint, vsum bigint, vn bigint, platform string, day date"
-    cells = spark.read.schema(schema).parquet(table)
+    cells = read_partitions(spark, table, schema)
     mean = F.when(F.col("vn") > 0, F.col("vsum") / F.col("vn"))
     return cells.groupBy("platform", "window_start").agg(
         F.count(F.lit(1)).alias("broadcasts"), F.sum(mean).alias("audience"), F.sum("polls").alias("polls")
@@ -177,7 +177,7 @@ def latest_followers_stream(responses: DataFrame, table: str, checkpoint: str, b
 
 def read_latest_followers(spark: SparkSession, table: str) -> DataFrame:
     schema = "streamerId string, follower bigint, fetchedAt timestamp_ntz, platform string, bucket int"
-    return spark.read.schema(schema).parquet(table).select("platform", "streamerId", "follower", "fetchedAt")
+    return read_partitions(spark, table, schema).select("platform", "streamerId", "follower", "fetchedAt")
 
 
 def incremental_samples(
@@ -206,4 +206,4 @@ def incremental_samples(
 
 
 def read_incremental_samples(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(f"{SAMPLES_SCHEMA}, batch bigint").parquet(table).drop("batch")
+    return read_partitions(spark, table, f"{SAMPLES_SCHEMA}, batch bigint").drop("batch")

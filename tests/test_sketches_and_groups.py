@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from streamgauge.operators import approx, graph
 from streamgauge.operators.samples import broadcasts, categories, polls
 from streamgauge.plans.profiles import PlatformRun
 from streamgauge.sources.tables import Sources
-from tests.builders import AS_OF, creator, sources
+from tests.builders import AS_OF, creator, sources, ticks
 
 
 def test_quantiles_within_one_percent_of_rank(spark, sf001):
@@ -74,3 +75,21 @@ def test_groups_follow_chains_of_shared_accounts(spark):
     src = sources(spark, creator_info=info)
     got = sorted(tuple(r) for r in graph.shared_account_groups(src.table("creator_info")).collect())
     assert got == [("c1", "c1", 3), ("c2", "c1", 3), ("c3", "c1", 3), ("c6", "c6", 2), ("c7", "c6", 2)]
+
+
+def test_long_chain_of_accounts_is_one_group(spark):
+    # made-up creators: each shares a login with the next, in turn on either platform
+    info = [creator(f"c{i:03d}", twitch=f"t{(i + 1) // 2}", afreeca=f"a{i // 2}") for i in range(300)]
+    groups = graph.shared_account_groups(sources(spark, creator_info=info).table("creator_info")).collect()
+    assert {(r.group_id, r.group_size) for r in groups} == {("c000", 300)}
+    assert len(groups) == 300
+
+
+def test_a_later_run_sees_newly_landed_files(spark, scratch_dir):
+    rows = {"creator_info": [creator("c1", twitch="t1"), creator("c2", twitch="t2")]}
+    for name, df in ((n, sources(spark, **rows).table(n)) for n in ("creator_info", "campaign_log")):
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    for n, name in enumerate(("c1", "c2"), start=1):
+        landed = sources(spark, campaign_log=ticks(name, datetime(2025, 12, 10), 40)).table("campaign_log")
+        landed.write.mode("append").parquet(f"{scratch_dir}/campaign_log.parquet")
+        assert PlatformRun(Sources.from_parquet(spark, scratch_dir), TWITCH, AS_OF).targets.count() == n
