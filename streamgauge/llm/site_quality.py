@@ -107,14 +107,14 @@ def _log_odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
 
-def site_shares(scored: DataFrame, site: str, parent: str, of_parent: DataFrame) -> DataFrame:
+def site_shares(scored: DataFrame, site: str) -> DataFrame:
     """(site, n, total, above, strength): what shrinks the share of good documents of each site.
 
-    ``scored`` has (site, parent, p). ``of_parent`` gives each parent's share,
-    which is ``above`` for its sites. It weighs as much as ``strength`` documents:
-    few if sites differ more than chance explains, many if they don't.
+    ``scored`` has (site, above, p), where ``above`` is the share of the site's
+    parent. It weighs as much as ``strength`` documents: few if sites differ more
+    than chance explains, many if they don't.
     """
-    sites = scored.groupBy(site, parent).agg(F.count("*").alias("n"), F.sum("p").alias("total")).join(of_parent, parent)
+    sites = scored.groupBy(site, "above").agg(F.count("*").alias("n"), F.sum("p").alias("total"))
     chance = F.col("above") * (1 - F.col("above"))
     apart = F.sum(F.col("n") * F.pow(F.col("total") / F.col("n") - F.col("above"), 2) - chance) / F.sum("n")
     within, between = sites.agg(F.sum(F.col("n") * chance) / F.sum("n"), apart).first()
@@ -133,14 +133,14 @@ def classify(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...], labell
     the classifier's constant.
     """
     sites = [F.struct(*(F.col(x) for x in levels[:k])).alias(f"site{k}") for k in range(1, len(levels) + 1)]
-    rows = docs.select("doc_id", F.lit(0).alias("site0"), *sites, evidence(docs, labels, labelled_rows).alias("evidence"))
+    rows = docs.select("doc_id", *sites, evidence(docs, labels, labelled_rows).alias("evidence"))
     scored = stage(rows.withColumn("p", 1 / (1 + F.exp(-F.col("evidence")))), "evidence")
     overall = scored.agg(F.coalesce(F.avg("p"), F.lit(0.5))).first()[0]
-    above = scored.sparkSession.range(1).select(F.lit(0).alias("site0"), F.lit(overall).alias("above"))
+    placed = scored.withColumn("above", F.lit(overall))
     for k in range(1, len(levels) + 1):
-        shares = stage(site_shares(scored, f"site{k}", f"site{k - 1}", above), "site-shares").drop(f"site{k - 1}")
+        shares = stage(site_shares(placed, f"site{k}"), "site-shares")
         posterior = (F.col("total") + F.col("strength") * F.col("above")) / (F.col("n") + F.col("strength"))
-        above = shares.select(f"site{k}", posterior.alias("above"))
+        placed = scored.join(shares.select(f"site{k}", posterior.alias("above")), f"site{k}")
     rest = F.col("total") - F.col("p") + F.col("strength") * F.col("above")
     found = scored.join(shares, f"site{len(levels)}").withColumn("site_share", rest / (F.col("n") - 1 + F.col("strength")))
     odds = F.col("evidence") + _log_odds(F.col("site_share")) - _log_odds(F.lit(overall))
