@@ -143,8 +143,9 @@ def judge(docs: DataFrame, labels: DataFrame, labelled_rows: int = 20_000) -> Da
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("good"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    taught = texts.select("good", describe()(F.col("text")).alias("x")).select("good", "x.*").where(~base_failed)
-    rows = taught.select("good", *COUNTS).toPandas().sort_values(["good", *COUNTS])
+    taught = texts.select("good", describe()(F.col("text")).alias("x")).select("good", "x.*").toPandas()
+    # Filtered here, since a filter in the plan would count every text a second time.
+    rows = taught.query("n_words >= 20 and 100 * n_repeat_words <= 30 * n_words").sort_values(["good", *COUNTS])
 
     forest, bound = None, np.inf
     if len(rows):
