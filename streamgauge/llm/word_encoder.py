@@ -16,10 +16,10 @@ class WordEncoder(dict):
     ids of a text are those of its words, each with the space before it, one
     after the other. The exception is a space that other white space follows:
     such texts, and all texts for other kinds of tokenizers, are encoded whole.
-    Memory is bounded by ``limit`` words.
+    At most ``limit`` words are remembered, at about 200 bytes each.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = isinstance(self.tokenizer.pre_tokenizer, ByteLevel) and self.tokenizer.normalizer is None
