@@ -21,7 +21,7 @@ from streamgauge.plans import maintenance
 from streamgauge.plans.profiles import PlatformRun
 from streamgauge.plans.refresh import publish_profiles, read_profile_table, refresh_profiles, refresh_rows
 from streamgauge.sources import snapshots
-from streamgauge.sources.sinks import read_partitions, read_table, replace_table, restart_root, stream_path, table_path
+from streamgauge.sources.sinks import read_table, replace_table, restart_root, stream_path, table_path
 from streamgauge.sources.tables import Sources, source_scan
 from streamgauge.streaming import jobs as stream_jobs
 from streamgauge.version import code_fingerprint
@@ -414,16 +414,14 @@ def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------
 
-#: Raise with any change of a streaming job's grouping or state, which starts its table anew.
-STREAM_STATE_FORMAT = 1
-
-
 def _stream_dirs(spark, sf_dir: str, name: str) -> tuple[str, str]:
-    """(output table, checkpoint folder) of a streaming job over one input folder."""
-    # State belongs to one input folder and one output table: key it by both.
-    ident = f"{sf_dir.rstrip('/')}|{table_path(spark, 'streaming')}|{STREAM_STATE_FORMAT}"
-    key = hashlib.sha1(ident.encode()).hexdigest()[:16]
-    return table_path(spark, f"streaming/{key}/{name}"), f"{restart_root(spark)}/streaming/{key}/{name}"
+    """(table, checkpoint folder) of a streaming job over one input folder and run date.
+
+    They lie side by side, so that neither can be lost or cleared without the other.
+    """
+    key = hashlib.sha1(f"{sf_dir.rstrip('/')}|{DEFAULT_AS_OF}".encode()).hexdigest()[:16]
+    folder = table_path(spark, f"streaming/{name}/{key}")
+    return f"{folder}/parts", f"{folder}/progress"
 
 
 def _stream_of(spark, sf_dir: str, table: str):
@@ -431,47 +429,50 @@ def _stream_of(spark, sf_dir: str, table: str):
 
 
 def streaming_ad_tick_counts_job(spark, sf_dir) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, sf_dir, "ad_tick_counts")
-    stream_jobs.ad_tick_counts_stream(_stream_of(spark, sf_dir, "campaign_log"), table, ckpt, DEFAULT_AS_OF)
-    return read_partitions(spark, table, "creatorId string, ticks bigint")
+    """Count newly landed ticks, then publish the full current counts."""
+    parts, progress = _stream_dirs(spark, sf_dir, "ad_tick_counts")
+    stream_jobs.ad_tick_counts_stream(_stream_of(spark, sf_dir, "campaign_log"), parts, progress, DEFAULT_AS_OF)
+    path = table_path(spark, "current_ad_tick_counts")
+    replace_table(stream_jobs.read_ad_tick_counts(spark, parts), path)
+    return read_table(spark, path, "creatorId string, ticks bigint")
 
 
 def streaming_daily_clicks_job(spark, sf_dir) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, sf_dir, "daily_clicks")
-    stream_jobs.daily_clicks_stream(_stream_of(spark, sf_dir, "tracking"), table, ckpt, DEFAULT_AS_OF)
-    return read_partitions(spark, table, "creatorId string, clicks bigint, day date").select("creatorId", "day", "clicks")
+    parts, progress = _stream_dirs(spark, sf_dir, "daily_clicks")
+    stream_jobs.daily_clicks_stream(_stream_of(spark, sf_dir, "tracking"), parts, progress, DEFAULT_AS_OF)
+    return stream_jobs.read_daily_clicks(spark, parts)
 
 
 def streaming_stream_stats_job(spark, sf_dir) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, sf_dir, "stream_stats")
-    streams = samples_ops.broadcasts(_sources(spark, sf_dir), TWITCH)
-    stream_jobs.stream_stats_stream(_stream_of(spark, sf_dir, "twitch_stream_detail"), streams, table, ckpt)
-    return stream_jobs.read_stream_stats(spark, table)
+    parts, progress = _stream_dirs(spark, sf_dir, "stream_stats")
+    stream_jobs.stream_stats_stream(_stream_of(spark, sf_dir, "twitch_stream_detail"), parts, progress)
+    return stream_jobs.read_stream_stats(spark, parts, samples_ops.broadcasts(_sources(spark, sf_dir), TWITCH))
 
 
 def streaming_concurrent_audience_job(spark, sf_dir) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, sf_dir, "concurrent_audience")
+    parts, progress = _stream_dirs(spark, sf_dir, "concurrent_audience")
     polls = stream_jobs.shared_poll_stream(
         {
             "twitch": _stream_of(spark, sf_dir, "twitch_stream_detail"),
             "afreeca": _stream_of(spark, sf_dir, "afreeca_broad_detail"),
         }
     )
-    stream_jobs.concurrent_audience_stream(polls, table, ckpt)
-    return stream_jobs.concurrent_audience(spark, table)
+    stream_jobs.concurrent_audience_stream(polls, parts, progress)
+    return stream_jobs.read_concurrent_audience(spark, parts)
 
 
 def streaming_latest_followers_job(spark, sf_dir) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, sf_dir, "latest_followers")
-    stream_jobs.latest_followers_stream(_stream_of(spark, sf_dir, "follower_responses"), table, ckpt)
-    return stream_jobs.read_latest_followers(spark, table)
+    parts, progress = _stream_dirs(spark, sf_dir, "latest_followers")
+    stream_jobs.latest_followers_stream(_stream_of(spark, sf_dir, "follower_responses"), parts, progress)
+    return stream_jobs.read_latest_followers(spark, parts)
 
 
 def incremental_samples_append_job(spark, sf_dir) -> DataFrame:
-    table, ckpt = _stream_dirs(spark, sf_dir, "twitch_samples")
-    polls = _stream_of(spark, sf_dir, "twitch_stream_detail")
-    stream_jobs.incremental_samples(_sources(spark, sf_dir), polls, table, ckpt, TWITCH, DEFAULT_AS_OF)
-    return stream_jobs.read_incremental_samples(spark, table)
+    """Append newly landed polls; return the samples of this run's target broadcasts."""
+    parts, progress = _stream_dirs(spark, sf_dir, "landed_polls")
+    stream_jobs.landed_polls_stream(_stream_of(spark, sf_dir, "twitch_stream_detail"), parts, progress, TWITCH)
+    run = _run(spark, sf_dir, TWITCH)
+    return samples_ops.samples(run.streams, stream_jobs.read_landed_polls(spark, parts), run.categories, run.spec)
 
 
 def shared_account_groups_job(spark, sf_dir) -> DataFrame:

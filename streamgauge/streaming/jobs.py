@@ -1,28 +1,29 @@
 """Streaming versions of the tick, click, audience and follower maintenance.
 
-Every job reads its source folder as a file stream, keeps its state in a
-checkpoint folder (a restart resumes from the last committed micro-batch,
-neither losing nor double counting rows), and publishes to a parquet table.
-No watermark is set: late rows are never dropped, and state is bounded by
-the number of keys (creators, days in the window, broadcasts, accounts).
+Every job reads its source folder as a file stream and appends what each
+micro-batch adds (partial counts, sums and maxima) to a table, under the batch's
+own partition. Readers combine the parts, so late rows always count, no batch
+touches what earlier ones wrote, and no state is held between batches. The
+checkpoint folder records which files are consumed; a batch repeated after a
+restart replaces its own partition. Table and checkpoint folder belong together:
+a table must not be continued with another checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.config import DEFAULT_AS_OF, PLATFORMS, TWITCH, ProfileConfig, platform_spec
-from streamgauge.functions import in_window
+from streamgauge.operators import clicks as click_ops
 from streamgauge.operators.followers import follower_of_row
-from streamgauge.operators.samples import broadcasts, categories, samples, target_streams
-from streamgauge.operators.targets import ad_tick_counts, cpm_ticks, target_creators
-from streamgauge.sources.schemas import SAMPLES_SCHEMA, SOURCE_SCHEMAS, struct_of
+from streamgauge.operators.targets import cpm_ticks
+from streamgauge.sources.schemas import SOURCE_SCHEMAS, struct_of
 from streamgauge.sources.sinks import read_partitions, replace_partitions
-from streamgauge.sources.tables import Sources, conform
-from streamgauge.streaming.upsert import bucket, overwrite_batch, upsert_batch
+from streamgauge.sources.tables import conform
 
 DEFAULT_CONFIG = ProfileConfig()
 
@@ -35,83 +36,86 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return conform(reader.parquet(path), table)
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
-    writer = query_builder.option("checkpointLocation", checkpoint)
+def append_parts(
+    rows: DataFrame, part: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, available_now: bool = True
+):
+    """Append ``part(batch)`` of every micro-batch to the table; wait for the end if only landed rows are read."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        replace_partitions(part(batch).withColumn("batch", F.lit(batch_id).cast("long")), table, ["batch"])
+
+    writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    q = writer.start()
+    query = writer.start()
     if available_now:
-        q.awaitTermination()
-    return q
+        query.awaitTermination()
+    return query
+
+
+def _parts(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    return read_partitions(spark, table, f"{schema}, batch bigint").drop("batch")
 
 
 def ad_tick_counts_stream(
     ticks: DataFrame, table: str, checkpoint: str, as_of=DEFAULT_AS_OF, config: ProfileConfig = DEFAULT_CONFIG,
     available_now: bool = True,
 ):
-    """Keep per-creator CPM tick counts current; the table holds creators above the minimum.
+    """Count CPM ticks per creator as they arrive."""
 
-    Complete output: each micro-batch publishes the full current counts.
-    """
-    counts = cpm_ticks(ticks, as_of, config).groupBy("creatorId").agg(F.count(F.lit(1)).alias("ticks"))
+    def part(batch: DataFrame) -> DataFrame:
+        return cpm_ticks(batch, as_of, config).groupBy("creatorId").agg(F.count(F.lit(1)).alias("ticks"))
+
+    return append_parts(ticks, part, table, checkpoint, available_now)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        overwrite_batch(batch.where(F.col("ticks") > F.lit(config.min_ticks_exclusive)), table)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+def read_ad_tick_counts(spark: SparkSession, table: str, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Current CPM ticks of the creators above the minimum."""
+    counts = _parts(spark, table, "creatorId string, ticks bigint").groupBy("creatorId").agg(F.sum("ticks").alias("ticks"))
+    return counts.where(F.col("ticks") > F.lit(config.min_ticks_exclusive))
 
 
 def daily_clicks_stream(
     clicks: DataFrame, table: str, checkpoint: str, as_of=DEFAULT_AS_OF, config: ProfileConfig = DEFAULT_CONFIG,
     available_now: bool = True,
 ):
-    """Keep per-creator daily click counts current; only changed days are rewritten."""
-    counts = (
-        clicks.where(in_window("clickedTime", as_of, config.window_months))
-        .groupBy("creatorId", F.to_date("clickedTime").alias("day"))
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
+    """Count clicks per creator and day as they arrive."""
+    return append_parts(clicks, lambda batch: click_ops.daily_clicks(batch, as_of, config), table, checkpoint, available_now)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        upsert_batch(batch, table, ["creatorId", "day"], ["day"], "creatorId string, clicks bigint, day date")
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+def read_daily_clicks(spark: SparkSession, table: str) -> DataFrame:
+    parts = _parts(spark, table, "creatorId string, day date, clicks bigint")
+    return parts.groupBy("creatorId", "day").agg(F.sum("clicks").alias("clicks"))
 
 
-def stream_stats_stream(
-    polls: DataFrame, streams: DataFrame, table: str, checkpoint: str, buckets: int = 32, available_now: bool = True
-):
-    """Per-broadcast audience statistics as polls arrive (stream-static join to the broadcasts)."""
-    stats = (
-        polls.join(streams.select("streamId", "streamerId"), "streamId", "inner")
-        .groupBy("streamerId", "streamId")
-        .agg(
+def stream_stats_stream(polls: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Audience sums, maxima and poll counts per broadcast as polls arrive."""
+
+    def part(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("streamId").agg(
             F.sum("viewer").alias("vsum"),
             F.count("viewer").alias("vn"),
             F.max("viewer").alias("peakview"),
             F.count(F.lit(1)).alias("polls"),
             F.max("time").alias("last_time"),
         )
-    )
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(
-            "streamerId",
-            "streamId",
-            F.try_divide(F.col("vsum").cast("double"), F.col("vn")).alias("viewer"),
-            "peakview",
-            "polls",
-            "last_time",
-            bucket(["streamId"], buckets).alias("bucket"),
-        )
-        schema = "streamerId string, streamId string, viewer double, peakview bigint, polls bigint, last_time timestamp_ntz, bucket int"
-        upsert_batch(rows, table, ["streamId"], ["bucket"], schema)
-
-    return _run(stats.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return append_parts(polls, part, table, checkpoint, available_now)
 
 
-def read_stream_stats(spark: SparkSession, table: str) -> DataFrame:
-    schema = "streamerId string, streamId string, viewer double, peakview bigint, polls bigint, last_time timestamp_ntz, bucket int"
-    return read_partitions(spark, table, schema).drop("bucket")
+def read_stream_stats(spark: SparkSession, table: str, streams: DataFrame) -> DataFrame:
+    """Current statistics of the broadcasts in ``streams``, also of those that landed after their polls."""
+    parts = _parts(
+        spark, table, "streamId string, vsum bigint, vn bigint, peakview bigint, polls bigint, last_time timestamp_ntz"
+    )
+    whole = parts.groupBy("streamId").agg(
+        F.try_divide(F.sum("vsum").cast("double"), F.sum("vn")).alias("viewer"),
+        F.max("peakview").alias("peakview"),
+        F.sum("polls").alias("polls"),
+        F.max("last_time").alias("last_time"),
+    )
+    return whole.join(streams.select("streamId", "streamerId"), "streamId").select(
+        "streamerId", "streamId", "viewer", "peakview", "polls", "last_time"
+    )
 
 
 def shared_poll_stream(streams_by_platform: dict[str, DataFrame]) -> DataFrame:
@@ -124,86 +128,60 @@ def shared_poll_stream(streams_by_platform: dict[str, DataFrame]) -> DataFrame:
 
 
 def concurrent_audience_stream(polls: DataFrame, table: str, checkpoint: str, minutes: int = 10, available_now: bool = True):
-    """Per (platform, 10-minute window, broadcast) poll counts and audience sums as polls arrive.
-
-    The platform-wide report is a batch rollup of this table
-    (``concurrent_audience``); keeping the broadcast level in state lets late
-    polls update their window without a watermark.
-    """
-    cells = polls.groupBy(
-        "platform", F.window("time", f"{minutes} minutes")["start"].alias("window_start"), "streamId"
-    ).agg(F.count(F.lit(1)).alias("polls"), F.sum("viewer").alias("vsum"), F.count("viewer").alias("vn"))
+    """Poll counts and audience sums per platform, window and broadcast as polls arrive."""
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.withColumn("day", F.to_date("window_start"))
-        schema = "window_start timestamp_ntz, streamId string, polls bigint, vsum bigint, vn bigint, platform string, day date"
-        upsert_batch(rows, table, ["platform", "window_start", "streamId"], ["platform", "day"], schema)
+    def part(batch: DataFrame) -> DataFrame:
+        window = F.window("time", f"{minutes} minutes")["start"].alias("window_start")
+        return batch.groupBy("platform", window, "streamId").agg(
+            F.count(F.lit(1)).alias("polls"), F.sum("viewer").alias("vsum"), F.count("viewer").alias("vn")
+        )
 
-    return _run(cells.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return append_parts(polls, part, table, checkpoint, available_now)
 
 
-def concurrent_audience(spark: SparkSession, table: str) -> DataFrame:
+def read_concurrent_audience(spark: SparkSession, table: str) -> DataFrame:
     """Platform-wide live audience per window: the sum of the broadcasts' mean audiences."""
-    schema = "window_start timestamp_ntz, streamId string, polls bigint, vsum bigint, vn bigint, platform string, day date"
-    cells = read_partitions(spark, table, schema)
-    mean = F.when(F.col("vn") > 0, F.col("vsum") / F.col("vn"))
-    return cells.groupBy("platform", "window_start").agg(
-        F.count(F.lit(1)).alias("broadcasts"), F.sum(mean).alias("audience"), F.sum("polls").alias("polls")
+    parts = _parts(
+        spark, table, "platform string, window_start timestamp_ntz, streamId string, polls bigint, vsum bigint, vn bigint"
+    )
+    per_broadcast = parts.groupBy("platform", "window_start", "streamId").agg(
+        F.sum("polls").alias("polls"), F.try_divide(F.sum("vsum").cast("double"), F.sum("vn")).alias("mean")
+    )
+    return per_broadcast.groupBy("platform", "window_start").agg(
+        F.count(F.lit(1)).alias("broadcasts"), F.sum("mean").alias("audience"), F.sum("polls").alias("polls")
     )
 
 
-def latest_followers_stream(responses: DataFrame, table: str, checkpoint: str, buckets: int = 16, available_now: bool = True):
-    """Upsert each account's latest response (fetchedAt, then responseId) and its follower count.
+def _latest(responses: DataFrame) -> DataFrame:
+    """Each account's response with the latest fetchedAt, ties to the larger responseId."""
+    newest = F.max(F.struct("fetchedAt", "responseId", "body")).alias("newest")
+    return responses.groupBy("platform", "streamerId").agg(newest).select("platform", "streamerId", "newest.*")
 
-    The state keeps one (fetchedAt, responseId, body) maximum per account, so
-    a response arriving after a later-fetched one never replaces it, and a
-    replayed batch yields the same rows.
-    """
-    latest = responses.groupBy("platform", "streamerId").agg(F.max(F.struct("fetchedAt", "responseId", "body")).alias("m"))
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(
-            "platform",
-            "streamerId",
-            follower_of_row("platform", "m.body").alias("follower"),
-            F.col("m.fetchedAt").alias("fetchedAt"),
-            bucket(["streamerId"], buckets).alias("bucket"),
-        )
-        schema = "streamerId string, follower bigint, fetchedAt timestamp_ntz, platform string, bucket int"
-        upsert_batch(rows, table, ["platform", "streamerId"], ["platform", "bucket"], schema)
 
-    return _run(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+def latest_followers_stream(responses: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Note each account's latest response as responses arrive."""
+    return append_parts(responses, _latest, table, checkpoint, available_now)
 
 
 def read_latest_followers(spark: SparkSession, table: str) -> DataFrame:
-    schema = "streamerId string, follower bigint, fetchedAt timestamp_ntz, platform string, bucket int"
-    return read_partitions(spark, table, schema).select("platform", "streamerId", "follower", "fetchedAt")
+    """Each account's latest follower count; a late response never replaces one fetched after it."""
+    parts = _parts(
+        spark, table, "platform string, streamerId string, fetchedAt timestamp_ntz, responseId bigint, body string"
+    )
+    return _latest(parts).select(
+        "platform", "streamerId", follower_of_row("platform", "body").alias("follower"), "fetchedAt"
+    )
 
 
-def incremental_samples(
-    sources: Sources, polls: DataFrame, table: str, checkpoint: str, platform=TWITCH, as_of=DEFAULT_AS_OF,
-    config: ProfileConfig = DEFAULT_CONFIG, available_now: bool = True,
-):
-    """Append each micro-batch of newly landed polls to the platform's samples table.
+def landed_polls_stream(polls: DataFrame, table: str, checkpoint: str, platform=TWITCH, available_now: bool = True):
+    """Append newly landed polls of all broadcasts in the shared shape.
 
-    The target broadcasts and categories are static for the run. Each batch is
-    written to its own ``batch`` partition with an overwrite, so a batch
-    replayed after a restart replaces its own rows instead of adding copies;
-    the stream checkpoint records which files have been consumed.
+    Who is profiled changes from run to run, so the samples of a run are taken
+    from these polls when they are read.
     """
-    spec = platform_spec(platform)
-    ticks = ad_tick_counts(cpm_ticks(sources.table("campaign_log"), as_of, config), config)
-    targets = target_creators(ticks, sources.table("creator_info"), spec)
-    streams = target_streams(broadcasts(sources, spec), targets, as_of, config)
-    cats = categories(sources, spec)
-    shaped = polls.select(*[F.col(src).alias(shared) for shared, src in spec.poll_columns])
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = samples(streams, batch, cats, spec).withColumn("batch", F.lit(batch_id).cast("long"))
-        replace_partitions(rows, table, ["batch"])
-
-    return _run(shaped.writeStream.foreachBatch(append), checkpoint, available_now)
+    columns = [F.col(src).alias(shared) for shared, src in platform_spec(platform).poll_columns]
+    return append_parts(polls, lambda batch: batch.select(*columns), table, checkpoint, available_now)
 
 
-def read_incremental_samples(spark: SparkSession, table: str) -> DataFrame:
-    return read_partitions(spark, table, f"{SAMPLES_SCHEMA}, batch bigint").drop("batch")
+def read_landed_polls(spark: SparkSession, table: str) -> DataFrame:
+    return _parts(spark, table, "streamId string, viewer bigint, gameId string, time timestamp_ntz")
