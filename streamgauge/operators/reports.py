@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamgauge.config import PLATFORMS, ProfileConfig
 from streamgauge.functions import in_window, r2
 from streamgauge.operators.profile import cost_estimate
-from streamgauge.operators.samples import broadcasts, categories, polls
+from streamgauge.operators.samples import broadcasts, categories, polls, polls_of
 from streamgauge.sources.tables import Sources
 
 DEFAULT_CONFIG = ProfileConfig()
@@ -24,6 +24,11 @@ def _month_broadcasts(sources: Sources, spec, as_of, config: ProfileConfig) -> D
     return broadcasts(sources, spec).where(in_window("startDate", as_of, config.window_months))
 
 
+def _month_polls(sources: Sources, spec, as_of, config: ProfileConfig) -> DataFrame:
+    """Polls of the month's broadcasts, perhaps with others (see ``polls_of``)."""
+    return polls_of(_month_broadcasts(sources, spec, as_of, config), polls(sources, spec))
+
+
 def category_audience_ranking(sources: Sources, as_of, config: ProfileConfig = DEFAULT_CONFIG) -> DataFrame:
     """Categories ranked per platform by polls of the month's broadcasts (creators or not).
 
@@ -32,7 +37,7 @@ def category_audience_ranking(sources: Sources, as_of, config: ProfileConfig = D
     """
     frames = []
     for spec in PLATFORMS.values():
-        per_stream = polls(sources, spec).groupBy("streamId", "gameId").agg(
+        per_stream = _month_polls(sources, spec, as_of, config).groupBy("streamId", "gameId").agg(
             F.count(F.lit(1)).alias("polls"), F.sum("viewer").alias("vsum"), F.count("viewer").alias("vn")
         )
         cats = categories(sources, spec).select("gameId", F.col("gameName").alias("name"))
@@ -66,7 +71,7 @@ def hourly_audience_heatmap(sources: Sources, as_of, config: ProfileConfig = DEF
     frames = []
     for spec in PLATFORMS.values():
         per_stream = (
-            polls(sources, spec)
+            _month_polls(sources, spec, as_of, config)
             .groupBy(
                 "streamId",
                 (F.weekday("time") + F.lit(1)).alias("weekday"),
@@ -99,7 +104,7 @@ def streamer_activity_calendar(sources: Sources, as_of, config: ProfileConfig =
     """Broadcasts started, their polls and hours per platform, streamer and start day."""
     frames = []
     for spec in PLATFORMS.values():
-        per_stream = polls(sources, spec).groupBy("streamId").agg(F.count(F.lit(1)).alias("n"))
+        per_stream = _month_polls(sources, spec, as_of, config).groupBy("streamId").agg(F.count(F.lit(1)).alias("n"))
         month = _month_broadcasts(sources, spec, as_of, config)
         frames.append(
             month.join(per_stream, "streamId", "left")

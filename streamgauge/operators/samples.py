@@ -18,6 +18,9 @@ from streamgauge.sources.tables import Sources
 
 DEFAULT_CONFIG = ProfileConfig()
 
+#: Broadcast ids that every task may hold, at about 100 bytes each.
+MAX_SENT_STREAMS = 500_000
+
 ROLLUP_COLUMNS = (
     "streamerId",
     "streamId",
@@ -91,9 +94,20 @@ def stream_polls(streams: DataFrame, poll_rows: DataFrame) -> DataFrame:
     return matched.unionByName(silent)
 
 
+def polls_of(streams: DataFrame, poll_rows: DataFrame) -> DataFrame:
+    """The polls that matter for ``streams``, cut down before anything is shuffled.
+
+    Up to ``MAX_SENT_STREAMS`` broadcast ids are sent to the tasks that read the
+    polls. With more of them all polls are returned: combining those first moves
+    less data than a join of the single polls would. Callers still join the result.
+    """
+    ids = streams.select("streamId")
+    if ids.count() > MAX_SENT_STREAMS:
+        return poll_rows
+    return poll_rows.join(F.broadcast(ids), "streamId", "left_semi")
+
+
 def _with_category_names(df: DataFrame, cats: DataFrame, spec: PlatformSpec) -> DataFrame:
-    # The category dictionaries are fixed, small dimension tables, so they are
-    # broadcast; polls never shuffle for the name lookup.
     if spec.keep_unknown_categories:
         return df.where(F.col("gameId").isNotNull()).join(cats, "gameId", "left")
     return df.join(cats, "gameId", "inner")
@@ -145,13 +159,13 @@ def rollup_from_cells(cells: DataFrame, streams: DataFrame, cats: DataFrame, spe
 def poll_rollup(streams: DataFrame, poll_rows: DataFrame, cats: DataFrame, spec: PlatformSpec) -> DataFrame:
     """Samples reduced to one row per (streamerId, streamId, gameId, hour).
 
-    The polls are aggregated by (streamId, gameId, hour) first, so only
-    partial aggregates cross the network; the join to the target broadcasts
+    The polls of these broadcasts are aggregated by (streamId, gameId, hour)
+    first, so only partial aggregates cross the network; the join to the target broadcasts
     and the category lookup then run on the reduced rows. A broadcast or a
     category holding a large share of all polls still costs one row per hour
     after the map-side combine.
     """
-    return rollup_from_cells(poll_cells(poll_rows), streams, cats, spec)
+    return rollup_from_cells(poll_cells(polls_of(streams, poll_rows)), streams, cats, spec)
 
 
 def rollup_samples(sample_rows: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ class PlatformRun:
             return samples.rollup_samples(self.given_samples)
         if self.given_poll_cells is not None:
             return samples.rollup_from_cells(self.given_poll_cells, self.streams, self.categories, self.spec)
-        return samples.poll_rollup(self.streams, self.polls, self.categories, self.spec)
+        # Counted, sent to the poll scan and joined: found once.
+        return samples.poll_rollup(materialize(self.streams), self.polls, self.categories, self.spec)
 
     # --- metrics -----------------------------------------------------------
     @cached_property

@@ -1,5 +1,5 @@
 """Source readers, snapshot files and table sinks."""
 
-from streamgauge.sources.tables import Sources, read_jdbc_source, source_scan
+from streamgauge.sources.tables import Slices, Sources, source_scan
 
-__all__ = ["Sources", "read_jdbc_source", "source_scan"]
+__all__ = ["Slices", "Sources", "source_scan"]

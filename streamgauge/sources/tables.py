@@ -7,6 +7,7 @@ types, so Catalyst prunes columns and pushes time filters into the scan.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,19 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+@dataclass(frozen=True)
+class Slices:
+    """How a relational table is read in parallel: equal ranges of a numeric or time column.
+
+    The bounds only place the cuts; rows beyond them, and nulls, are read too.
+    """
+
+    column: str
+    lowest: int | date | datetime
+    highest: int | date | datetime
+    count: int
+
+
 class Sources:
     """The ten source tables of a run, each as a lazy DataFrame.
 
@@ -40,11 +54,19 @@ class Sources:
         return cls(spark, {n: _LazyParquet(spark, f"{root}/{n}.parquet", n) for n in names})
 
     @classmethod
-    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict, table_names: Mapping[str, str] | None = None) -> Sources:
-        table_names = dict(table_names or {})
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: dict,
+        table_names: Mapping[str, str] | None = None,
+        slices: Mapping[str, Slices] | None = None,
+    ) -> Sources:
+        """Tables of a relational store; those named in ``slices`` are read by several tasks at once."""
+        table_names, slices = dict(table_names or {}), dict(slices or {})
         return cls(
             spark,
-            {n: _LazyJdbc(spark, url, table_names.get(n, n), properties, n) for n in SOURCE_SCHEMAS},
+            {n: _LazyJdbc(spark, jdbc_options(url, table_names.get(n, n), properties, slices.get(n)), n) for n in SOURCE_SCHEMAS},
         )
 
     @classmethod
@@ -76,41 +98,24 @@ class _LazyParquet:
 
 
 class _LazyJdbc:
-    def __init__(self, spark, url, dbtable, properties, name):
-        self.spark, self.url, self.dbtable, self.properties, self.name = spark, url, dbtable, properties, name
+    def __init__(self, spark, options, name):
+        self.spark, self.options, self.name = spark, options, name
 
     def load(self) -> DataFrame:
-        return read_jdbc_source(self.spark, self.url, self.dbtable, self.name, self.properties)
-
-
-def read_jdbc_source(
-    spark: SparkSession,
-    url: str,
-    dbtable: str,
-    name: str,
-    properties: dict,
-    partition_column: str | None = None,
-    lower_bound=None,
-    upper_bound=None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Read one source table from a relational store with its declared schema.
-
-    Fact tables should be read in parallel: pass a numeric or time
-    ``partition_column`` with bounds and a partition count, so each task reads
-    one slice. Filters on the result are pushed into the store's WHERE clause.
-    """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", dbtable)
-    for k, v in properties.items():
-        reader = reader.option(k, v)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions or 8))
-        )
-    return conform(reader.load(), name)
+        return conform(self.spark.read.format("jdbc").options(**self.options).load(), self.name)
+
+
+def jdbc_options(url: str, dbtable: str, properties: dict, slices: Slices | None = None) -> dict[str, str]:
+    """Options of a JDBC read; filters on its result are pushed into the store's WHERE clause."""
+    options = {"url": url, "dbtable": dbtable} | properties
+    if slices:
+        options |= {
+            "partitionColumn": slices.column,
+            "lowerBound": str(slices.lowest),
+            "upperBound": str(slices.highest),
+            "numPartitions": str(slices.count),
+        }
+    return options
 
 
 def source_scan(

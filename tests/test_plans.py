@@ -51,3 +51,30 @@ def test_leaderboard_limits_before_the_shuffle(spark, sf0001):
 def test_category_tables_are_broadcast(spark, sf0001):
     plan = _plan(jobs.twitch_samples_job(spark, sf0001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_polls_are_cut_to_the_wanted_broadcasts_before_they_are_combined(spark, sf0001, monkeypatch):
+    from streamgauge.config import TWITCH
+    from streamgauge.operators import samples
+    from streamgauge.sources.tables import Sources
+
+    src = Sources.from_parquet(spark, sf0001)
+    streams = samples.broadcasts(src, TWITCH).limit(5)
+    cut = samples.polls_of(streams, samples.polls(src, TWITCH))
+    lines = _plan(samples.poll_cells(cut)).splitlines()
+    depth = {name: min(i for i, line in enumerate(lines) if name in line) for name in ("Exchange hashpartitioning", "LeftSemi")}
+    assert depth["Exchange hashpartitioning"] < depth["LeftSemi"]
+    assert 0 < cut.count() < samples.polls(src, TWITCH).count()
+    monkeypatch.setattr(samples, "MAX_SENT_STREAMS", 4)
+    assert samples.polls_of(streams, samples.polls(src, TWITCH)).count() == samples.polls(src, TWITCH).count()
+
+
+def test_sliced_relational_read():
+    from streamgauge.sources.tables import Slices, jdbc_options
+
+    whole = jdbc_options("jdbc:x:y", "ticks", {"user": "u"})
+    assert whole == {"url": "jdbc:x:y", "dbtable": "ticks", "user": "u"}
+    sliced = jdbc_options("jdbc:x:y", "ticks", {"user": "u"}, Slices("date", "2025-01-01", "2026-01-01", 64))
+    assert sliced == whole | {
+        "partitionColumn": "date", "lowerBound": "2025-01-01", "upperBound": "2026-01-01", "numPartitions": "64"
+    }
