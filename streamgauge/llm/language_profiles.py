@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 DIMENSIONS = 2048
 UNKNOWN = "und"
+#: Labelled texts are also scored by their first so many characters, so that cuts for short texts rest on many of them.
+BEGINNINGS = (10, 30, 100, 300)
 
 
 @functools.cache
@@ -68,8 +70,30 @@ def _weighted(runs: np.ndarray, by: np.ndarray, step: int = 4096) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty((0, by.shape[1]), np.float32)
 
 
+def _cosines(found: list[tuple[np.ndarray, np.ndarray]], by: np.ndarray) -> np.ndarray:
+    """The cosine of each text, given by its runs and counts, with each column of ``by``; 0 for a text without runs."""
+    sizes = np.array([len(runs) for runs, _ in found], int)
+    cosines = np.zeros((len(found), by.shape[1]))
+    if sizes.any():
+        counts = np.concatenate([c for _, c in found]).astype(np.float64)
+        runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
+        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+        dots = np.add.reduceat(_weighted(runs, by)[at] * counts[:, None], starts)
+        cosines[sizes > 0] = dots / np.sqrt(DIMENSIONS * np.add.reduceat(counts**2, starts))[:, None]
+    return cosines
+
+
 def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """The prototype of each language in ``labelled`` (text, lang); rows without a lang teach nothing.
+    """The prototype of each language in ``labelled`` (text, lang); rows without a lang teach nothing."""
+    return _scaled(_language_sums(labelled))
+
+
+def _scaled(sums: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {lang: vector / np.linalg.norm(vector) for lang, vector in sums.items() if vector.any()}
+
+
+def _language_sums(labelled: DataFrame) -> dict[str, np.ndarray]:
+    """The sum of each language's run vectors.
 
     Run counts are summed per language by Spark over all rows. The driver gets
     one vector for each language.
@@ -98,12 +122,7 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     summed = counts.groupBy("lang", "run").agg(F.sum("n").alias("n"))
     parts = summed.mapInPandas(bundle, "lang string, place int, value double")
     vectors = parts.groupBy("lang", "place").agg(F.sum("value").alias("value")).toPandas()
-    found = {}
-    for lang, rows in vectors.groupby("lang"):
-        vector = rows.sort_values("place")["value"].to_numpy()
-        if vector.any():
-            found[lang] = vector / np.linalg.norm(vector)
-    return found
+    return {lang: rows.sort_values("place")["value"].to_numpy() for lang, rows in vectors.groupby("lang")}
 
 
 def language_of(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]:
@@ -114,26 +133,26 @@ def language_of(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]
     letter is ``und`` with score 0, and so is every text if nothing was learned.
     """
     names = np.array([*sorted(prototypes), UNKNOWN], object)
-    by = np.stack([prototypes[x] for x in names[:-1]], axis=1).astype(np.float32) if prototypes else None
+    by = _columns(prototypes) if prototypes else None
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         found = [letter_runs(text) for text in texts]
-        sizes = np.array([len(runs) for runs, _ in found])
-        if by is not None and sizes.any():
-            counts = np.concatenate([c for _, c in found]).astype(np.float64)
-            runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
-            starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-            dots = np.add.reduceat(_weighted(runs, by)[at] * counts[:, None], starts)
-            lengths = np.sqrt(DIMENSIONS * np.add.reduceat(counts**2, starts))
-            best[sizes > 0] = dots.argmax(axis=1)
-            score[sizes > 0] = np.clip(dots.max(axis=1) / lengths, 0, 1)
+        full = np.array([len(runs) > 0 for runs, _ in found], bool)
+        if by is not None and full.any():
+            cosines = _cosines(found, by)[full]
+            best[full] = cosines.argmax(axis=1)
+            score[full] = np.clip(cosines.max(axis=1), 0, 1)
         return pd.DataFrame({"lang_pred": names[best], "score": score})
 
     return predict
 
 
+def _columns(prototypes: dict[str, np.ndarray]) -> np.ndarray:
+    return np.stack([prototypes[x] for x in sorted(prototypes)], axis=1).astype(np.float32)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the three quarters that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -143,16 +162,80 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def _scores_by_length(labelled: DataFrame, prototypes: dict[str, np.ndarray]) -> pd.DataFrame:
+    """(size, score, known, strange): how many texts of 2**size runs have a best score of so many hundredths.
+
+    ``known`` counts them with all prototypes, ``strange`` with that of their own language left out.
+    """
+    names, by = sorted(prototypes), _columns(prototypes)
+
+    def score(frames):
+        for frame in frames:
+            texts = [(text[:n], lang) for text, lang in zip(frame["text"], frame["lang"], strict=True) for n in (*BEGINNINGS, None) if n is None or n < len(text)]
+            found = [(letter_runs(text), names.index(lang)) for text, lang in texts]
+            found = [x for x in found if len(x[0][0])]
+            if found:
+                cosines = _cosines([x for x, _ in found], by)
+                size = np.log2([counts.sum() for (_, counts), _ in found]).round().astype(int)
+                known = cosines.max(axis=1)
+                cosines[np.arange(len(found)), [own for _, own in found]] = -1
+                for kind, best in (("known", known), ("strange", cosines.max(axis=1))):
+                    rows = pd.DataFrame({"kind": kind, "size": size, "score": (np.clip(best, 0, 1) * 100).astype(int)})
+                    yield rows.value_counts().rename("n").reset_index()
+
+    rows = labelled.where(F.col("lang").isin(names)).select("text", "lang")
+    counts = rows.mapInPandas(score, "kind string, size int, score int, n long").groupBy("size", "score")
+    return counts.pivot("kind", ["known", "strange"]).agg(F.sum("n")).na.fill(0).toPandas()
+
+
+def least_scores(scores: pd.DataFrame, most_lost: float = 0.02, least_texts: int = 20) -> dict[int, float]:
+    """For each size the score that best parts known from strange texts.
+
+    It makes the sum of both error rates least, but costs no more than
+    ``most_lost`` of the known texts. Sizes with few texts are left out.
+    """
+    cuts = {}
+    for size, rows in scores.groupby("size"):
+        known, strange = (np.bincount(rows["score"], rows[kind], 101) for kind in ("known", "strange"))
+        if min(known.sum(), strange.sum()) >= least_texts:
+            lost = (np.cumsum(known) - known) / known.sum()
+            passed = 1 - (np.cumsum(strange) - strange) / strange.sum()
+            wrong = np.where(lost <= most_lost, lost + passed, np.inf)
+            cuts[int(size)] = float(np.median(np.flatnonzero(wrong <= wrong.min() + 1e-9))) / 100
+    return cuts
+
+
 def in_known_language(docs: DataFrame, least_score: float = 0.1, least_chars: int = 200) -> DataFrame:
     """``docs`` (with text and lang) without texts in none of the languages of its lang column.
 
-    Rejected are texts without a letter, and texts of ``least_chars`` or more
-    whose best score is below ``least_score``; shorter ones score low by chance.
-    Without any lang there is nothing to compare with, and only the former go.
+    Rejected are texts without a letter and those whose best score is too low for
+    their length. How low is learned from the labelled texts: each half is scored
+    with the prototypes of the other half, with and without its own language.
+
+    With fewer than two languages, or a few texts, no language can be left out.
+    Then texts of ``least_chars`` or more need ``least_score``, and without any
+    lang only texts without a letter go.
     """
-    prototypes = learn_prototypes(docs)
-    language = language_of(prototypes)(F.col("text"))
+    half = F.crc32("text") % 2 == 0
+    halves = [docs.where("lang is not null").where(x) for x in (half, ~half)]
+    sums = [_language_sums(x) for x in halves]
+    prototypes = _scaled({lang: sum(x[lang] for x in sums if lang in x) for lang in {*sums[0], *sums[1]}})
     if not prototypes:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    strange = (language["score"] < least_score) & (F.length("text") >= least_chars)
-    return docs.where((language["lang_pred"] != UNKNOWN) & ~strange)
+    learned = [_scaled(x) for x in reversed(sums)]
+    scores = [_scores_by_length(x, y) for x, y in zip(halves, learned, strict=True) if len(y) > 1]
+    cuts = least_scores(pd.concat(scores).groupby(["size", "score"], as_index=False).sum()) if scores else {}
+    if not cuts:
+        language = language_of(prototypes)(F.col("text"))
+        strange = (language["score"] < least_score) & (F.length("text") >= least_chars)
+        return docs.where((language["lang_pred"] != UNKNOWN) & ~strange)
+    by, sizes = _columns(prototypes), sorted(cuts)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        found = [letter_runs(text) for text in texts]
+        runs = np.array([counts.sum() for _, counts in found], float)
+        least = np.interp(np.log2(np.maximum(runs, 1)), sizes, [cuts[x] for x in sizes])
+        return pd.Series((runs > 0) & (np.clip(_cosines(found, by).max(axis=1), 0, 1) >= least))
+
+    return docs.where(known("text"))

@@ -41,3 +41,15 @@ def test_filter_keeps_rows_with_their_columns(spark):
     kept = in_known_language(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*ROWS, (None, "ba", None, 2.0)], key=str)
+
+
+def test_unlabelled_language_with_the_same_alphabet_is_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.col("lang").alias("true_lang"))
+    short = docs.select(F.col("doc_id") + 1_000_000, F.substring("text", 1, 150), "true_lang")
+    docs = docs.union(short).withColumn("lang", F.expr("nullif(true_lang, 'es')"))
+    kept = {r.doc_id for r in in_known_language(docs).select("doc_id").collect()}
+    for is_short in (False, True):
+        rows = [r for r in docs.select("doc_id", "lang").collect() if (r.doc_id >= 1_000_000) == is_short]
+        strange, known = ([r.doc_id in kept for r in rows if (r.lang is None) == x] for x in (True, False))
+        assert sum(strange) < 0.1 * len(strange)
+        assert sum(known) > 0.95 * len(known)
