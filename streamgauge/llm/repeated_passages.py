@@ -4,8 +4,12 @@ A gear hash rolls over the bytes of a text, and a chunk ends where the hash has
 its top bits clear. The cut depends on the last 32 bytes only, so an insertion
 moves the cuts near it and leaves all later chunks as they were: a passage that
 two texts share falls into the same chunks wherever it stands. Chunks are
-compared by digest. Chunks of a text that an earlier document has too are
-joined into runs, and long runs are reported.
+compared by digest.
+
+Chunks are not aligned to the passage, so they only tell which documents may share
+one: those with a long run of chunks that other documents have too. In these
+documents every run of 50 words is compared, word by word through its hash, and a
+passage is what such runs cover without a gap.
 """
 
 from __future__ import annotations
@@ -13,14 +17,21 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamgauge.sources.sinks import stage
+from streamgauge.sources.sinks import remove_run_folder, run_folder
 
 GEAR = np.random.default_rng(1).integers(0, 2**32, 256, dtype=np.uint32)
 #: Chunks have 16 to 128 bytes, 31 on average: 25 words of a shared passage of 51 then lie in whole chunks in 99 of 100 cases.
 SHORTEST, LONGEST, CUT_BITS = 16, 128, 4
+#: Candidate documents are marked in so many bits. Documents that share a bit are searched needlessly, which costs time only.
+MARKS = 1 << 26
+#: Has Spark delete a query's shuffle files once it ends, so that those of the chunks and of the word runs don't add up.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: An odd factor and its inverse, for rolling hashes modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def chunk_ends(data: np.ndarray) -> list[int]:
@@ -43,60 +54,135 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, n_words, digest) of every chunk of ``docs`` (doc_id, text).
+    """(doc_id, place, n_words, digest) of every chunk of ``docs`` (doc_id, text).
 
-    start and end count characters; a word belongs to the chunk in which it
+    place counts the chunks of a text; a word belongs to the chunk in which it
     begins. Digests have 64 bits, since a passage takes several equal chunks in a
     row. Rows without a doc_id or a text have no chunks.
     """
 
     def cut(frames):
         for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
+            sizes, places, counts, digests = [], [], [], []
+            for text in frame["text"]:
                 data = text.encode("utf-8", "surrogatepass")
                 codes = np.frombuffer(data, np.uint8)
-                ends = np.array(chunk_ends(codes))
-                starts = np.append(0, ends[:-1])
-                blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
+                ends = chunk_ends(codes)
+                blank = _blank(codes)
                 words = np.append(0, np.cumsum(~blank & np.append(True, blank[:-1])))
-                chars = np.append(0, np.cumsum(codes & 0xC0 != 0x80))
-                digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                sizes.append(len(ends))
+                places.append(np.arange(len(ends)))
+                counts.append(np.diff(words[ends], prepend=0))
+                digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
+            if sizes:
                 yield pd.DataFrame(
                     {
-                        "doc_id": doc_id,
-                        "start": chars[starts],
-                        "end": chars[ends],
-                        "n_words": words[ends] - words[starts],
+                        "doc_id": np.repeat(frame["doc_id"].to_numpy(), sizes),
+                        "place": np.concatenate(places),
+                        "n_words": np.concatenate(counts),
                         "digest": np.array(digests, np.uint64).view(np.int64),
                     }
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text <> ''")
-    return rows.mapInPandas(cut, "doc_id long, start int, end int, n_words int, digest long")
+    return _full(docs).mapInPandas(cut, "doc_id long, place int, n_words int, digest long")
+
+
+def _full(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text <> ''")
+
+
+def _blank(codes: np.ndarray) -> np.ndarray:
+    return (codes == 32) | ((codes >= 9) & (codes <= 13))
+
+
+def _mark() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+
+
+def word_runs(text: str, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end (characters) and a hash of every run of ``length`` words; white space between words is ignored."""
+    data = text.encode("utf-8", "surrogatepass")
+    codes = np.frombuffer(data, np.uint8)
+    blank = np.concatenate(([True], _blank(codes), [True]))
+    starts, ends = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+    if len(starts) < length:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    words = np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], np.uint64)
+    powers, back = (np.cumprod(np.append(np.uint64(1), np.full(len(words) - 1, x, np.uint64)), dtype=np.uint64) for x in (FACTOR, INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers, dtype=np.uint64))
+    runs = (sums[length:] - sums[:-length]) * back[: len(words) - length + 1]
+    chars = np.append(0, np.cumsum(codes & 0xC0 != 0x80))
+    return chars[starts[: len(runs)]], chars[ends[length - 1 :]], runs.view(np.int64)
+
+
+def _candidates(docs: DataFrame, least_words: int) -> np.ndarray:
+    """Marks of the documents in which successive chunks that other documents have too hold ``least_words``."""
+    spark = docs.sparkSession
+    folder = run_folder(spark, "chunks")
+    text_chunks(docs).write.parquet(folder)
+    chunks = spark.read.parquet(folder)
+    seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    again = chunks.join(seen.where("first_doc_id < last_doc_id").select("digest"), "digest").select("doc_id", "place", "n_words")
+    island = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
+    runs = again.withColumn("run", island).groupBy("doc_id", "run").agg(F.sum("n_words").alias("n_words"))
+    marks = runs.where(F.col("n_words") >= least_words).select(_mark().alias("mark"))
+    found = np.zeros((MARKS // 32768, 4096), np.uint8)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:  # the setting counts when a DataFrame is made
+        parts = marks.groupBy(F.expr("mark div 32768").alias("part"))
+        rows = parts.agg(F.expr("bitmap_construct_agg(mark % 32768)").alias("bits")).collect()
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    remove_run_folder(spark, folder)
+    for part, bits in rows:
+        found[part] = np.frombuffer(bits, np.uint8)
+    return found.reshape(-1)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
-    """(doc_id, start, end, n_words, first_doc_ids): passages that a document with a smaller doc_id has too.
+    """(doc_id, start, end, n_words, first_doc_ids): passages that documents with a smaller doc_id have too.
 
-    A passage of ``least_words`` or more is found once whole chunks within it
-    hold half of that; ``n_words`` counts the words in them, and start and end
-    (characters) are theirs. ``first_doc_ids`` are the smallest doc_ids that hold
-    its chunks. What repeats within one document only isn't reported.
+    Every ``least_words`` successive words of a passage stand in such a document,
+    and it ends where this ends; start and end count characters. ``first_doc_ids``
+    are the smallest doc_ids that hold these runs of words. Documents are searched
+    if whole chunks in a row that others have too hold half of ``least_words``.
+    What repeats within one document only isn't reported.
     """
-    chunks = stage(text_chunks(docs), "chunks")
-    seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    again = chunks.join(seen.where("first_doc_id < last_doc_id"), "digest").where("first_doc_id < doc_id")
-    again = again.select("doc_id", "start", "end", "n_words", "first_doc_id").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    starts_run = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True)).cast("int")
-    runs = again.withColumn("starts_run", starts_run).withColumn("run", F.sum("starts_run").over(in_order))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.sum("n_words").alias("n_words"),
+    marked = docs.sparkSession.sparkContext.broadcast(_candidates(docs, (least_words + 1) // 2))
+
+    def search(frames):
+        for frame in frames:
+            mark = frame["mark"].to_numpy()
+            frame = frame[(marked.value[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 == 1]
+            found = [word_runs(text, least_words) for text in frame["text"]]
+            if found:
+                sizes = [len(runs) for _, _, runs in found]
+                starts, ends, runs = (np.concatenate(x) for x in zip(*found, strict=True))
+                # Tells texts with one doc_id apart.
+                text_id = [xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1 for text in frame["text"]]
+                yield pd.DataFrame(
+                    {
+                        "doc_id": np.repeat(frame["doc_id"].to_numpy(), sizes),
+                        "text_id": np.repeat(np.array(text_id, np.int64), sizes),
+                        "place": np.concatenate([np.arange(x) for x in sizes]),
+                        "span": (starts << 32) | ends,
+                        "words": runs,
+                    }
+                )
+
+    runs = _full(docs).withColumn("mark", _mark()).mapInPandas(search, "doc_id long, text_id long, place int, span long, words long")
+    seen = runs.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    again = runs.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "words").where("first_doc_id < doc_id").drop("words")
+    # Successive places have the same distance from their rank.
+    island = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id", "text_id").orderBy("place"))
+    passages = again.withColumn("run", island).groupBy("doc_id", "text_id", "run").agg(
+        F.shiftright(F.min("span"), 32).cast("int").alias("start"),
+        F.max("span").bitwiseAND(0xFFFFFFFF).cast("int").alias("end"),
+        (F.max("place") - F.min("place") + least_words).cast("long").alias("n_words"),
         F.sort_array(F.collect_set("first_doc_id")).alias("first_doc_ids"),
     )
-    return passages.where(F.col("n_words") * 2 >= least_words).drop("run")
+    return passages.drop("text_id", "run")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``run_folder`` named and this run has written, when nothing reads it any more."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)

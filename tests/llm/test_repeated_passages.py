@@ -51,3 +51,17 @@ def test_copies_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text, ""), (1, text, ""), (2, text, ""), (2, text, "")], SCHEMA)
     assert [(r.doc_id, r.start, r.end, r.n_words) for r in repeated_passages(docs).collect()] == [(2, 0, len(text), 100)]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_have_their_exact_extent_and_fifty_words(spark):
+    rows, expected = [], {}
+    for i in range(120):
+        n = (30, 45, 49, 50, 51, 80)[i % 6]
+        shared, before = words(n), words(60)
+        rows += [(i, f"{words(60)} {shared} {words(60)}", ""), (1000 + i, f"{before}\n{shared} {words(60)}", "")]
+        if n >= 50:
+            expected[1000 + i] = (len(before) + 1, len(before) + 1 + len(shared), n, [i])
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = {r.doc_id: (r.start, r.end, r.n_words, r.first_doc_ids) for r in found}
+    assert found.items() <= expected.items()
+    assert len(found) >= 0.95 * len(expected)
