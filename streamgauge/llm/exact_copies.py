@@ -22,7 +22,12 @@ from streamgauge.sources.sinks import read_partitions, replace_partitions, run_f
 
 #: Characters that don't count when texts are compared.
 BLANKS = " \t\n\x0b\f\r"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without room set aside in advance: a store for each partition would otherwise take megabytes when nearly empty.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 #: The least of these stays: most characters, then smallest doc_id (null last), then first place.
 RANK = "struct<fewer: int, unnamed: boolean, doc_id: bigint, file: string, row: bigint>"
 STATE = f"digest string, group_size bigint, first {RANK}, batch bigint"
@@ -51,7 +56,8 @@ def remember_contents(
     """
     # A session of its own, so that the state's settings touch no other query.
     session = spark.newSession()
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in STATE_SETTINGS.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     reader = session.readStream.schema(spark.read.parquet(path).select("doc_id", "text").schema)
     if files_per_batch:
