@@ -76,10 +76,20 @@ def daypart_order(label: Column | str) -> Column:
 _DIGITS = r"^[0-9]+\z"
 
 
+#: What the JSON standard leaves out but the parser would accept.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _is_json(body: Column) -> Column:
-    """Whether the whole body is one JSON value; the parser alone accepts text after it."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    return F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
+    """Whether the whole body is one JSON value; a name may occur twice in an object.
+
+    The parser stops at the end of a value and ignores what follows. So the body is
+    put into an array before its own digest: text after the value, or brackets
+    that close the array early, then keep the digest from being the second element.
+    """
+    digest = F.sha2(body, 256)
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == digest), F.lit(False))
 
 
 def _member(body: Column, json_path: str) -> Column:

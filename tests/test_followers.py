@@ -12,6 +12,13 @@ CASES = {
     "": (0, "invalid_json"),
     '{"total": 12} trailing': (0, "invalid_json"),
     '{"total": 12}}': (0, "invalid_json"),
+    '{"total": 12}]': (0, "invalid_json"),
+    '{"total": 12}] trailing': (0, "invalid_json"),
+    '{"total": 12, "a": 1, "a": 2}': (12, None),
+    '{"total": 12, "a": [1, {"b": "]"}': (0, "invalid_json"),
+    '{"total": 12, "a": NaN}': (0, "invalid_json"),
+    '{"total": 12} "x"': (0, "invalid_json"),
+    "[]": (0, "missing_count"),
     '{"total": 12}, {"total": 13}': (0, "invalid_json"),
     "{'total': 12}": (0, "invalid_json"),
     "{}": (0, "missing_count"),
