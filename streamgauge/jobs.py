@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
-from streamgauge.operators import approx, audits, followers, forecast, graph, profile, reports
+from streamgauge.operators import affinity, approx, audits, delivery, followers, forecast, graph, profile, reports
 from streamgauge.operators import samples as samples_ops
-from streamgauge.plans import maintenance
+from streamgauge.plans import backtests, maintenance
 from streamgauge.plans.profiles import PlatformRun
 from streamgauge.plans.refresh import publish_profiles, read_profile_table, refresh_profiles, refresh_rows
 from streamgauge.sources import snapshots
@@ -401,7 +401,7 @@ def profile_backfill_job(spark, sf_dir) -> DataFrame:
     """Recompute the profile history for the default run dates; return the history table."""
     path = table_path(spark, "profile_history")
     maintenance.profile_backfill(_sources(spark, sf_dir), path)
-    return maintenance.read_profile_history(spark, path)
+    return maintenance.read_profile_history(spark, path, maintenance.DEFAULT_BACKFILL_DATES)
 
 
 def checkpointed_profile_refresh_job(spark, sf_dir) -> DataFrame:
@@ -501,7 +501,7 @@ def creator_profile_trend_job(spark, sf_dir) -> DataFrame:
     """Backfill the profile history for the default run dates, then compare consecutive runs."""
     path = table_path(spark, "profile_history")
     maintenance.profile_backfill(_sources(spark, sf_dir), path)
-    return maintenance.profile_trend(maintenance.read_profile_history(spark, path))
+    return maintenance.profile_trend(maintenance.read_profile_history(spark, path, maintenance.DEFAULT_BACKFILL_DATES))
 
 
 def csv_snapshot_write_job(spark, sf_dir) -> DataFrame:
@@ -519,3 +519,45 @@ def csv_snapshot_read_job(spark, sf_dir) -> DataFrame:
     root = table_path(spark, "csv_snapshots")
     maintenance.write_snapshots(run, root)
     return snapshots.read_samples_snapshot(spark, f"{root}/samples", "twitch")
+
+
+# --- delivery, clicks and relations of categories ---------------------------
+
+def measured_impressions_job(spark, sf_dir) -> DataFrame:
+    return delivery.measured_impressions(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def click_attribution_job(spark, sf_dir) -> DataFrame:
+    src = _sources(spark, sf_dir)
+    return delivery.click_attribution(src.table("tracking"), src.table("campaign_log"), DEFAULT_AS_OF)
+
+
+def campaign_performance_report_job(spark, sf_dir) -> DataFrame:
+    return delivery.campaign_performance(
+        _run(spark, sf_dir).window_ticks, measured_impressions_job(spark, sf_dir), click_attribution_job(spark, sf_dir)
+    )
+
+
+def creator_click_forecast_job(spark, sf_dir) -> DataFrame:
+    src = _sources(spark, sf_dir)
+    return delivery.click_forecast(src.table("campaign_log"), src.table("tracking"), DEFAULT_AS_OF)
+
+
+def category_affinity_job(spark, sf_dir) -> DataFrame:
+    return affinity.category_affinity(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def title_word_lift_job(spark, sf_dir) -> DataFrame:
+    return affinity.title_word_lift(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def category_switch_effect_job(spark, sf_dir) -> DataFrame:
+    return affinity.category_switch_effect(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def impression_estimate_backtest_job(spark, sf_dir) -> DataFrame:
+    return backtests.impression_backtest(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def profile_exclusion_audit_job(spark, sf_dir) -> DataFrame:
+    return backtests.profile_exclusions(_sources(spark, sf_dir), DEFAULT_AS_OF)

@@ -19,6 +19,7 @@ from streamgauge.sources.sinks import (
     children,
     committed,
     committed_attempt,
+    current_version,
     materialize,
     new_attempt,
     read_partitions,
@@ -166,14 +167,15 @@ DEFAULT_BACKFILL_DATES = (
 
 
 def _stamp(as_of) -> str:
-    return (as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))).strftime("%Y-%m-%dT%H:%M:%S")
+    return (as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))).strftime("%Y-%m-%dT%H%M%S")
 
 
 def profile_backfill(sources: Sources, path: str, dates=DEFAULT_BACKFILL_DATES, work_dir: str | None = None) -> None:
-    """Replace the profile history at ``path`` with both platforms' profiles for each run date.
+    """Put both platforms' profiles for each run date into the profile history at ``path``.
 
-    Each date has its own window, targets and follower responses, so dates
-    never influence each other. The poll cells do not depend on the date: they are computed
+    Every date has a versioned table of its own, so a rerun replaces the dates that
+    it names and no others. Each date has its own window, targets and follower
+    responses. The poll cells do not depend on the date: they are computed
     once per platform into ``work_dir`` (default: a new folder under the
     checkpoint folder) and shared by every date, so the poll table is read
     once for the whole backfill.
@@ -185,15 +187,19 @@ def profile_backfill(sources: Sources, path: str, dates=DEFAULT_BACKFILL_DATES,
         target = f"{work}/poll_cells/{spec.name}"
         poll_cells(polls(sources, spec)).write.mode("overwrite").parquet(target)
         cells[spec.name] = spark.read.parquet(target)
-    frames = [refresh_rows(sources, d, poll_cells=cells).select(F.lit(_stamp(d)).alias("run"), "*") for d in dates]
-    history = reduce(lambda a, b: a.unionByName(b), frames)
-    replace_table(history, path, ("run",))
+    for date in dates:
+        replace_table(refresh_rows(sources, date, poll_cells=cells), f"{path}/run={_stamp(date)}")
 
 
-def read_profile_history(spark: SparkSession, path: str) -> DataFrame:
-    df = read_table(spark, path, f"platform string, {PROFILE_SCHEMA}, run string")
+def read_profile_history(spark: SparkSession, path: str, dates=None) -> DataFrame:
+    """The profiles of the given run dates, or of all in the history, with the date as ``as_of``."""
+    runs = children(spark, path, "run=") if dates is None else [f"{path}/run={_stamp(date)}" for date in dates]
+    versions = [version for run in runs if (version := current_version(spark, run))]
+    schema = f"platform string, {PROFILE_SCHEMA}, run string, version string"
+    reader = spark.read.schema(schema).option("basePath", path)
+    df = reader.parquet(*versions) if versions else spark.createDataFrame([], schema)
     return df.select(
-        F.to_timestamp_ntz(F.col("run"), F.lit("yyyy-MM-dd'T'HH:mm:ss")).alias("as_of"), "platform", *PROFILE_COLUMNS
+        F.to_timestamp_ntz(F.col("run"), F.lit("yyyy-MM-dd'T'HHmmss")).alias("as_of"), "platform", *PROFILE_COLUMNS
     )
 
 
