@@ -116,14 +116,24 @@ def _minhashes(shingles: np.ndarray, salts: np.ndarray) -> np.ndarray:
 
 
 def _shared_buckets(nodes: DataFrame, t: int) -> DataFrame:
-    """(key, node, size) for every table bucket with two or more nodes."""
+    """(key, node, size) for every table bucket with two or more nodes.
 
-    def collection(first: int) -> Column:
-        at = F.col("signature")
-        return F.array(*(F.xxhash64(F.lit(first + i), at[first + 2 * i], at[first + 2 * i + 1]) for i in range(t)))
+    Nodes that meet in a table agree in a key of each collection. So the keys of the
+    collections are looked at first, and only those that several nodes have are
+    combined to table keys.
+    """
 
-    tables = F.transform(collection(0), lambda x: F.transform(collection(2 * t), lambda y: F.xxhash64(x, y)))
-    keyed = nodes.select(F.explode(F.flatten(tables)).alias("key"), "node")
+    def collection(number: int) -> Column:
+        at, first = F.col("signature"), 2 * t * number
+        keys = (F.xxhash64(F.lit(first // 2 + i), at[first + 2 * i], at[first + 2 * i + 1]) for i in range(t))
+        return F.array(*(F.struct(F.lit(number).alias("collection"), key.alias("part")) for key in keys))
+
+    parts = nodes.select("node", F.inline(F.concat(collection(0), collection(1))))
+    met = parts.groupBy("part").agg(F.count("*").alias("nodes")).where("nodes > 1").select("part")
+    sides = [F.collect_list(F.when(F.col("collection") == number, F.col("part"))).alias(f"side{number}") for number in (0, 1)]
+    agreeing = stage(parts.join(met, "part").groupBy("node").agg(*sides), "agreeing")
+    tables = F.transform("side0", lambda x: F.transform("side1", lambda y: F.xxhash64(x, y)))
+    keyed = agreeing.select(F.explode(F.flatten(tables)).alias("key"), "node")
     shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return keyed.join(shared, "key")
 
