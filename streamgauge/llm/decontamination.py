@@ -25,6 +25,8 @@ from streamgauge.sources.sinks import stage
 #: Places of the words that count: 8 of 13, so that two words in ten may differ.
 SEEDS = ((0, 1, 3, 4, 7, 9, 10, 12), (0, 2, 3, 5, 6, 9, 11, 12), (0, 1, 2, 5, 7, 8, 11, 12), (0, 3, 4, 5, 8, 10, 11, 12))
 SPAN = 13
+#: Shorter items are found by their first words and have to agree in every word.
+LEAST = 5
 #: Words in which a passage is compared with the benchmark, and the share of them that has to agree.
 COMPARED, AGREEING = 20, 0.75
 #: Bits for each hash in the bitmap, and its largest size (64 MB).
@@ -36,6 +38,11 @@ def seed_hashes(words: np.ndarray) -> np.ndarray:
     return np.stack([run_hashes(words, seed) ^ np.uint64(i * 0x9E3779B97F4A7C15 % 2**64) for i, seed in enumerate(SEEDS)])
 
 
+def first_words(words: np.ndarray) -> np.ndarray:
+    """A hash of LEAST successive words at every start."""
+    return run_hashes(words, range(LEAST)) ^ np.uint64(len(SEEDS) * 0x9E3779B97F4A7C15 % 2**64)
+
+
 def benchmark_words(benchmark: DataFrame) -> DataFrame:
     """(item_id, words): the hashes of the words of each item (item_id, text)."""
 
@@ -49,13 +56,14 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
 
 
 def benchmark_seeds(items: DataFrame) -> DataFrame:
-    """(hash, item_id, item_at) for every seed at every start in every item."""
+    """(hash, item_id, item_at) for every seed at every start in every item, and for the first words of short items."""
 
     def spread(frames):
         for frame in frames:
             for item_id, words in zip(frame["item_id"], frame["words"], strict=True):
-                found = seed_hashes(np.asarray(words, np.int64).view(np.uint64))
-                at = np.tile(np.arange(found.shape[1]), len(SEEDS))
+                words = np.asarray(words, np.int64).view(np.uint64)
+                found = seed_hashes(words) if len(words) >= SPAN else first_words(words)[None, :1]
+                at = np.tile(np.arange(found.shape[1]), len(found))
                 yield pd.DataFrame({"hash": found.ravel().view(np.int64), "item_id": item_id, "item_at": at})
 
     return items.mapInPandas(spread, "hash long, item_id long, item_at int")
@@ -93,13 +101,17 @@ def suspicious_regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
             out = []
             for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"], strict=True):
                 found = words.of(text)
-                hashes = seed_hashes(found)
-                seeds, starts = np.nonzero(_may_hold(table, hashes)) if hashes.size else ((), np.empty(0, int))
+                starts, values = [], []
+                for hashes in (*seed_hashes(found), first_words(found)):
+                    at = np.flatnonzero(_may_hold(table, hashes))
+                    starts.append(at)
+                    values.append(hashes[at])
+                starts, values = np.concatenate(starts), np.concatenate(values)
                 near = np.unique(starts)
                 for group in np.split(near, np.flatnonzero(np.diff(near) > COMPARED) + 1) if len(near) else ():
                     first, last = max(0, group[0] - COMPARED), group[-1] + SPAN + COMPARED
                     own = (starts >= group[0]) & (starts <= group[-1])
-                    hits = zip(hashes[seeds[own], starts[own]].view(np.int64).tolist(), (starts[own] - first).tolist(), strict=True)
+                    hits = zip(values[own].view(np.int64).tolist(), (starts[own] - first).tolist(), strict=True)
                     part = found[first:last]
                     region = xxhash.xxh3_128_digest(part.tobytes())
                     out.append((doc_id, region, part.view(np.int64), [{"hash": h, "at": at} for h, at in hits]))
@@ -125,8 +137,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_agreeing): documents that hold a passage of a benchmark item.
 
     A passage counts if, in a stretch of 20 aligned words (or a whole item of 13
-    to 19), three quarters agree. Items of fewer than 13 words can't be told
-    from chance and are not searched for. Repeated rows give one result. Rows
+    to 19), three quarters agree. Of an item with 5 to 12 words every word has to
+    agree. Items of fewer than 5 words stand in clean texts too and are not
+    searched for. Repeated rows give one result. Rows
     without a doc_id appear with a null one.
     """
     items = stage(benchmark_words(benchmark), "benchmark-words")
@@ -138,7 +151,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = hits.join(seeds, "hash").select("region", "item_id", offset).distinct()
     compared = aligned.join(regions.select("region", "words"), "region").join(items.withColumnRenamed("words", "item"), "item_id")
     agreeing = _agreeing_words("words", "item", "offset")
-    needed = F.ceil(AGREEING * F.least(F.lit(COMPARED), F.size("item")))
+    size = F.size("item")
+    needed = F.when(size < SPAN, size).otherwise(F.ceil(AGREEING * F.least(F.lit(COMPARED), size)))
     sure = compared.select("region", "item_id", agreeing.alias("n_agreeing"), needed.alias("needed")).where("n_agreeing >= needed")
     sure = sure.groupBy("region", "item_id").agg(F.max("n_agreeing").alias("n_agreeing"))
     return found.select("doc_id", "region").join(sure, "region").groupBy("doc_id", "item_id").agg(F.max("n_agreeing").alias("n_agreeing"))

@@ -45,3 +45,12 @@ def test_odd_rows_and_empty_tables(spark):
     assert leaks(docs.limit(0), items).count() == 0
     assert leaks(docs, items.limit(0)).count() == 0
     assert without_leaks(docs, items.limit(0)).count() == 7
+
+
+def test_short_items_have_to_agree_in_every_word(spark):
+    items = {n: text(n) for n in (4, 5, 11, 12)}
+    docs = {n: text(50) + item + text(50) for n, item in items.items()} | {n + 100: item for n, item in items.items()}
+    docs |= {n + 200: text(30) + item[:-1] + ["other"] + text(30) for n, item in items.items()}
+    rows = spark.createDataFrame([(i, " ".join(words), None) for i, words in docs.items()], DOCS)
+    found = leaks(rows, spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], ITEMS)).collect()
+    assert {(row.doc_id, row.item_id, row.n_agreeing) for row in found} == {(n + more, n, n) for n in (5, 11, 12) for more in (0, 100)}
