@@ -29,11 +29,11 @@ class WordEncoder(dict):
     such texts, and all texts for other kinds of tokenizers, are encoded whole.
     A new word is put together from its letters, the marks after them and the
     lines around them where these are known.
-    At most ``limit`` words are remembered, at about 200 bytes each. The names
+    At most ``limit`` words are remembered, at about 300 bytes each. The names
     of special tokens are ordinary text if ``plain_specials``.
     """
 
-    def __init__(self, path: str, limit: int = 1_500_000, plain_specials: bool = False):
+    def __init__(self, path: str, limit: int = 500_000, plain_specials: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
