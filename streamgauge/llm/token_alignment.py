@@ -16,6 +16,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -63,24 +64,27 @@ class Vocabulary:
     """The bytes that each token id stands for."""
 
     def __init__(self, entries: list[bytes]):
+        self.entries = entries
         self.sizes = np.array([len(entry) for entry in entries], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bytes = np.frombuffer(b"".join(entries), np.uint8)
 
     def ends(self, ids: np.ndarray) -> np.ndarray:
         return np.cumsum(self.sizes[ids])
 
-    def text(self, ids: np.ndarray) -> bytes:
-        """The bytes of all these tokens, one after the other."""
-        sizes, ends = self.sizes[ids], self.ends(ids)
-        return self.bytes[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+    def text(self, ids: bytes) -> bytes:
+        """The bytes of all these tokens (unsigned 32-bit integers), one after the other."""
+        return b"".join(map(self.entries.__getitem__, memoryview(ids).cast("I")))
 
 
 class Aligner:
-    """Aligns whole texts, with the byte-level tokenizer's ids of words remembered (``limit`` words at most)."""
+    """Aligns whole texts, with the ids of words remembered (``limit`` words at most, about 350 bytes each).
 
-    def __init__(self, byte_level_file: str, piece_file: str, limit: int = 1_000_000):
-        self.encoder = WordEncoder(byte_level_file, limit, plain_specials=True)
+    No token of either tokenizer reaches over the space before a word, so the ids of
+    a text are those of its words, one after the other. Texts in which more white
+    space follows a space are encoded whole.
+    """
+
+    def __init__(self, byte_level_file: str, piece_file: str, limit: int = 600_000):
+        self.encoder = WordEncoder(byte_level_file, limit // 2, plain_specials=True)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
         entries = [b""] * self.encoder.tokenizer.get_vocab_size()
@@ -89,21 +93,43 @@ class Aligner:
         self.a = Vocabulary(entries)
         pieces = [(self.pieces.id_to_piece(x), self.pieces.is_byte(x)) for x in range(self.pieces.get_piece_size())]
         self.b = Vocabulary([bytes([int(x[3:5], 16)]) if is_byte else x.replace("▁", " ").encode() for x, is_byte in pieces])
+        self.by_word = self.encoder.by_word and not any("▁" in x.lstrip("▁") for x, _ in pieces)
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.limit = limit
         # Every id as written within a group and at its end: those of the first vocabulary, then those of the second.
         self.written = np.array([f"{x}{mark}" for n, marks in ((len(entries), ",|"), (len(pieces), ",;")) for x in range(n) for mark in marks], "S")
 
     def of(self, text: str | None) -> tuple[bytes, np.ndarray, int, int] | None:
         """Groups as text, the linked pairs, and the token counts of both; None if the tokens don't give the text back."""
-        if not text:
-            return None
-        data = f" {text}".encode()
-        a = self.encoder.encode(f" {text}").astype(np.int64)
-        b = np.array(self.pieces.encode(text, num_threads=1), np.int64)
-        if not self.a.text(a) == self.b.text(b) == data:
+        ids = self._encoded(text) if text else None
+        if ids is None:
             return None
+        a, b = (np.frombuffer(x, "<u4").astype(np.int64) for x in ids)
         a_cuts, b_cuts = group_ends(self.a.ends(a).tolist(), self.b.ends(b).tolist())
         return self._write(a, b, a_cuts, b_cuts), a[a_cuts - 1] << HALF | b[b_cuts - 1], len(a), len(b)
 
+    def _encoded(self, text: str) -> tuple[bytes, bytes] | None:
+        line = f" {text}"
+        if self.by_word and "\0" not in text:
+            words = line.replace(" ", "\0 ").split("\0")[1:]
+            if len(self.known) >= self.limit:
+                self.known.clear()
+            new = list(set(words).difference(self.known))
+            self.known.update(zip(new, self._checked(new, [self.encoder[word] for word in new]), strict=True))
+            parts = list(map(self.known.__getitem__, words))
+            if None not in parts:
+                a, b = zip(*parts, strict=True)
+                return b"".join(a), b"".join(b)
+        return self._checked([line], [self.encoder.whole(line)])[0]
+
+    def _checked(self, words: list[str], a_ids: list[bytes | None]) -> list[tuple[bytes, bytes] | None]:
+        """The ids of both tokenizers for each word (with the space before it); None where they don't give it back."""
+        out = []
+        for word, a, pieces in zip(words, a_ids, self.pieces.encode([word[1:] for word in words], num_threads=1), strict=True):
+            b, data = array("I", pieces).tobytes(), word.encode()
+            out.append((a, b) if a is not None and self.a.text(a) == data == self.b.text(b) else None)
+        return out
+
     def _write(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> bytes:
         """``a1,a2|b1;a3|b2,b3``: the tokens of both, each group's part of a before its part of b."""
         b_before = np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))

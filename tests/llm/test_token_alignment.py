@@ -21,7 +21,7 @@ def groups_of(text):
         (shared.a, shared.encoder.tokenizer.encode(f" {text}", add_special_tokens=False).ids),
         (shared.b, shared.pieces.encode(text)),
     ):
-        entries = [bytes(vocabulary.bytes[vocabulary.starts[x] :][: vocabulary.sizes[x]]) for x in ids]
+        entries = [vocabulary.entries[x] for x in ids]
         if not text or b"".join(entries) != data:
             return []
         ends.append([(sum(map(len, entries[: i + 1])), x) for i, x in enumerate(ids)])
