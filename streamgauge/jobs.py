@@ -438,9 +438,12 @@ def streaming_ad_tick_counts_job(spark, sf_dir) -> DataFrame:
 
 
 def streaming_daily_clicks_job(spark, sf_dir) -> DataFrame:
+    """Count newly landed clicks, then publish the current counts of every day."""
     parts, progress = _stream_dirs(spark, sf_dir, "daily_clicks")
     stream_jobs.daily_clicks_stream(_stream_of(spark, sf_dir, "tracking"), parts, progress, DEFAULT_AS_OF)
-    return stream_jobs.read_daily_clicks(spark, parts)
+    path = table_path(spark, "current_daily_clicks")
+    replace_table(stream_jobs.read_daily_clicks(spark, parts), path)
+    return read_table(spark, path, "creatorId string, day date, clicks bigint")
 
 
 def streaming_stream_stats_job(spark, sf_dir) -> DataFrame:
@@ -462,9 +465,12 @@ def streaming_concurrent_audience_job(spark, sf_dir) -> DataFrame:
 
 
 def streaming_latest_followers_job(spark, sf_dir) -> DataFrame:
+    """Take in newly landed responses, then publish the latest count of every account."""
     parts, progress = _stream_dirs(spark, sf_dir, "latest_followers")
     stream_jobs.latest_followers_stream(_stream_of(spark, sf_dir, "follower_responses"), parts, progress)
-    return stream_jobs.read_latest_followers(spark, parts)
+    path = table_path(spark, "latest_followers")
+    replace_table(stream_jobs.read_latest_followers(spark, parts), path)
+    return read_table(spark, path, "platform string, streamerId string, follower bigint, fetchedAt timestamp_ntz")
 
 
 def incremental_samples_append_job(spark, sf_dir) -> DataFrame:
