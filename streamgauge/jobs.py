@@ -15,7 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgauge.config import AFREECA, DEFAULT_AS_OF, TWITCH, ProfileConfig
-from streamgauge.operators import affinity, approx, audits, delivery, followers, forecast, graph, profile, reports
+from streamgauge.operators import (
+    affinity,
+    approx,
+    audits,
+    delivery,
+    followers,
+    forecast,
+    graph,
+    outages,
+    profile,
+    reports,
+    sales,
+    similarity,
+)
 from streamgauge.operators import samples as samples_ops
 from streamgauge.plans import backtests, maintenance
 from streamgauge.plans.profiles import PlatformRun
@@ -567,3 +580,26 @@ def impression_estimate_backtest_job(spark, sf_dir) -> DataFrame:
 
 def profile_exclusion_audit_job(spark, sf_dir) -> DataFrame:
     return backtests.profile_exclusions(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+# --- what sales can offer, and repaired polls --------------------------------
+
+def similar_creators_job(spark, sf_dir) -> DataFrame:
+    run = _run(spark, sf_dir)
+    return similarity.similar_creators(run.targets, run.category_share)
+
+
+def unsold_audience_job(spark, sf_dir) -> DataFrame:
+    return sales.unsold_audience(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def recruitment_prospects_job(spark, sf_dir) -> DataFrame:
+    return sales.recruitment_prospects(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
+def outage_repaired_polls_job(spark, sf_dir) -> DataFrame:
+    """Write the poll table with the polls that outages lost; return the added ones."""
+    src, path = _sources(spark, sf_dir), table_path(spark, "repaired_polls")
+    replace_table(outages.repaired_polls(src, outages.lost_polls(src)), path, ("added",))
+    columns = "platform string, streamId string, time timestamp_ntz, viewer double, gameId string"
+    return read_table(spark, path, f"{columns}, added boolean").where("added").drop("added")

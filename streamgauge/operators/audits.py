@@ -136,8 +136,8 @@ def tick_type_audit(campaign_log: DataFrame) -> DataFrame:
     )
 
 
-def _loose(c: F.Column) -> F.Column:
-    # Leading and trailing white space removed, letters lower-cased.
+def loose_account(c: F.Column) -> F.Column:
+    """An account as typed by hand: without white space around it, in lower case."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
@@ -149,9 +149,9 @@ def account_match_audit(sources: Sources) -> DataFrame:
         casters = broadcasts(sources, spec).select(F.col("streamerId").alias("broadcaster")).distinct()
         mine = accounts.where(F.col("platform") == F.lit(spec.name))
         unmatched = mine.join(casters, mine["account"] == casters["broadcaster"], "left_anti")
-        loose_casters = casters.select("broadcaster", _loose(F.col("broadcaster")).alias("form"))
+        loose_casters = casters.select("broadcaster", loose_account(F.col("broadcaster")).alias("form"))
         frames.append(
-            unmatched.select("platform", "creatorId", "account", _loose(F.col("account")).alias("form"))
+            unmatched.select("platform", "creatorId", "account", loose_account(F.col("account")).alias("form"))
             .where(F.col("form") != F.lit(""))
             .join(loose_casters, "form", "inner")
             .select("platform", "creatorId", "account", "broadcaster")
