@@ -205,30 +205,25 @@ def least_scores(scores: pd.DataFrame, most_lost: float = 0.02, least_texts: int
     return cuts
 
 
-def in_known_language(docs: DataFrame, least_score: float = 0.1, least_chars: int = 200) -> DataFrame:
+def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` (with text and lang) without texts in none of the languages of its lang column.
 
     Rejected are texts without a letter and those whose best score is too low for
     their length. How low is learned from the labelled texts: each half is scored
     with the prototypes of the other half, with and without its own language.
 
-    With fewer than two languages, or a few texts, no language can be left out.
-    Then texts of ``least_chars`` or more need ``least_score``, and without any
-    lang only texts without a letter go.
+    With fewer than two languages, or a few texts, nothing tells how low a strange
+    language scores. Then every text with a letter stays.
     """
     half = F.crc32("text") % 2 == 0
     halves = [docs.where("lang is not null").where(x) for x in (half, ~half)]
     sums = [_language_sums(x) for x in halves]
     prototypes = _scaled({lang: sum(x[lang] for x in sums if lang in x) for lang in {*sums[0], *sums[1]}})
-    if not prototypes:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
     learned = [_scaled(x) for x in reversed(sums)]
     scores = [_scores_by_length(x, y) for x, y in zip(halves, learned, strict=True) if len(y) > 1]
     cuts = least_scores(pd.concat(scores).groupby(["size", "score"], as_index=False).sum()) if scores else {}
     if not cuts:
-        language = language_of(prototypes)(F.col("text"))
-        strange = (language["score"] < least_score) & (F.length("text") >= least_chars)
-        return docs.where((language["lang_pred"] != UNKNOWN) & ~strange)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     by, sizes = _columns(prototypes), sorted(cuts)
 
     @F.pandas_udf("boolean")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -20,9 +21,15 @@ from pyspark.sql import functions as F
 
 from streamgauge.llm.page_examples import labelled_pages
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+#: A quoted value stands right after an equals sign only; what is never closed goes on to the page's end.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+TOKEN = re.compile(
+    rf"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)", re.DOTALL
+)
 #: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "head", "title", "noscript", "template", "textarea", "svg", "iframe", "select", "button"}
+HIDDEN = {"script", "style", "title", "noscript", "template", "textarea", "svg", "iframe", "select", "button"}
+#: Those of them that last to the end of the page if they are never closed.
+RAW = {"script", "style", "title", "textarea"}
 #: Elements that don't end a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = set("article main section div nav header footer aside form ul ol table dialog body".split())
@@ -35,19 +42,38 @@ SURROUNDINGS = set(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 
+class _Element:
+    """An open container. ``mark`` is 1 if a part of its names is a surrounding's, and 2 if a whole name or its tag is."""
+
+    __slots__ = ("article", "mark", "name", "parent", "surrounding", "words")
+
+    def __init__(self, name: str, parent: _Element | None, attributes: str):
+        self.name, self.parent, self.words, self.surrounding = name, parent, 0, False
+        #: The outermost article that it lies in, which may be itself.
+        self.article = parent.article if parent and parent.article else self if name in ("article", "main") else None
+        inside = self.article not in (None, self)
+        whole = {word for value in NAMED.findall(attributes) for word in value.strip("\"'").lower().split()}
+        parts = {name} | {part for word in whole for part in re.split("[^a-z]+", word)}
+        aside = SURROUNDINGS if inside else SURROUNDINGS | {"header"}
+        self.mark = 0 if name == "body" or not parts & aside else 2 if (whole | {name}) & aside else 1
+
+
 class _Block:
-    def __init__(self, in_article: bool, surrounding: bool):
+    def __init__(self, within: _Element | None):
         self.parts: list[str] = []
         self.linked: list[str] = []
-        self.in_article, self.surrounding = in_article, surrounding
+        self.within = within
 
 
 def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
     """The page's blocks of text in order, and one row of features for each.
 
-    Character references are decoded and white space becomes single spaces.
+    Character references are decoded and white space becomes single spaces. The
+    time grows with the page's length, however broken its markup is.
     """
-    blocks, open_ones, links, at = [_Block(False, False)], [], 0, 0
+    elements: list[_Element] = []
+    within, still_open, unclosed = None, Counter(), set()
+    blocks, links, at = [_Block(None)], 0, 0
     page = page or ""
     while at < len(page):
         token = TOKEN.search(page, at)
@@ -58,33 +84,55 @@ def text_blocks(page: str | None) -> tuple[list[str], np.ndarray]:
         if not token:
             break
         at, (closing, name, attributes) = token.end(), (token[1], (token[2] or "").lower(), token[3] or "")
-        if name in HIDDEN and not closing and not attributes.endswith("/"):
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+        if name in HIDDEN:
+            if not closing and not attributes.endswith("/") and name not in unclosed:
+                end = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(page, at)
+                if end:
+                    at = end.start()
+                elif name in RAW:
+                    break
+                else:
+                    unclosed.add(name)
         elif name == "a":
             links = 0 if closing else 1
         elif name == "br":
             blocks[-1].parts.append(" ")
         elif name and name not in INLINE:
-            if name in CONTAINERS:
-                _step(open_ones, name, bool(closing), attributes)
+            if name in CONTAINERS and not closing:
+                within = _Element(name, within, attributes)
+                elements.append(within)
+                still_open[name] += 1
+            elif name in CONTAINERS and still_open[name]:
+                found = None
+                while found != name:
+                    found, within = within.name, within.parent
+                    still_open[found] -= 1
             links = 0
-            blocks.append(_Block(any(x[1] for x in open_ones), any(x[2] for x in open_ones)))
+            blocks.append(_Block(within))
     full = [(" ".join("".join(b.parts).split()), b) for b in blocks]
     full = [(text, block) for text, block in full if text]
+    _mark_surroundings(elements, full)
     return [text for text, _ in full], _features(full)
 
 
-def _step(open_ones: list[tuple[str, bool, bool]], name: str, closing: bool, attributes: str) -> None:
-    """Keep the stack of open containers: (name, is the article, is a surrounding)."""
-    if not closing:
-        inside = any(x[1] for x in open_ones)
-        words = {name} | {word for value in NAMED.findall(attributes) for word in re.split("[^a-z]+", value.lower())}
-        aside = bool(words & SURROUNDINGS) or (name == "header" or "header" in words) and not inside
-        open_ones.append((name, name in ("article", "main"), aside and name != "body"))
-    elif any(x[0] == name for x in open_ones):
-        while open_ones.pop()[0] != name:
-            pass
+def _mark_surroundings(elements: list[_Element], full: list[tuple[str, _Block]]) -> None:
+    """Set which elements surround the article. Neither the longest article nor what it lies in does, whatever its class.
+
+    Articles under a whole name of a surrounding, such as single comments, are only
+    taken for the longest if there are no others.
+    """
+    for text, block in full:
+        if block.within and block.within.article:
+            block.within.article.words += text.count(" ") + 1
+    strong: dict[_Element | None, bool] = {None: False}
+    for element in elements:
+        strong[element] = element.mark == 2 or strong[element.parent]
+    articles = [x for x in elements if x.article is x]
+    longest = max(articles, key=lambda x: (not strong[x], x.words), default=None)
+    while longest:
+        longest.mark, longest = 0, longest.parent
+    for element in elements:
+        element.surrounding = element.mark > 0 or (element.parent is not None and element.parent.surrounding)
 
 
 def _features(full: list[tuple[str, _Block]]) -> np.ndarray:
@@ -92,11 +140,11 @@ def _features(full: list[tuple[str, _Block]]) -> np.ndarray:
     words = np.array([0, *(text.count(" ") + 1 for text, _ in full), 0], float)
     linked = np.array([0, *(len("".join(b.linked).split()) for _, b in full), 0], float)
     density = linked / np.maximum(words, 1)
-    inside = np.array([b.in_article for _, b in full], float)
+    inside = np.array([bool(b.within and b.within.article) for _, b in full], float)
     # 1 inside the article, -1 outside of it, 0 on a page without one.
     article = 2 * inside - 1 if inside.any() else inside
     around = [x[k : k + len(full)] for k in range(3) for x in (words, density)]
-    return np.stack([[float(b.surrounding) for _, b in full], article, *around], axis=1)
+    return np.stack([[float(bool(b.within and b.within.surrounding)) for _, b in full], article, *around], axis=1)
 
 
 def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6):

@@ -36,11 +36,21 @@ def test_nothing_learned_and_empty_table(spark):
 
 
 def test_filter_keeps_rows_with_their_columns(spark):
-    other = "漢字仮名交文" * 60
-    docs = spark.createDataFrame([*ROWS, (None, "ba", None, 2.0), (7, "--", "aa", 1.0), (8, other, None, 1.0)], SCHEMA)
+    other = (8, "漢字仮名交文" * 60, None, 1.0)
+    odd = [(None, "ba", None, 2.0), (7, "--", "aa", 1.0), (9, None, None, 1.0), (9, "", None, 1.0), other]
+    # Too few texts to tell how low another language scores: every text with a letter stays.
+    docs = spark.createDataFrame([*ROWS, *odd], SCHEMA)
     kept = in_known_language(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*ROWS, (None, "ba", None, 2.0)], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*(r for r in ROWS if r[1]), odd[0], other], key=str)
+    # With many labelled texts the other script goes, and these stay.
+    words = {"aa": "baba deda bade daba", "bb": "xylo zuxy loxy zulo"}
+    many = [(i, " ".join([text] * 3 + text.split()[: i % 5] + [text[: i % 19]] * 2), lang, 1.0) for i in range(90) for lang, text in words.items()]
+    kept = in_known_language(spark.createDataFrame([*many, other], SCHEMA)).collect()
+    assert other not in map(tuple, kept) and len(kept) >= 0.95 * len(many)
+    # One labelled language can't be left out either.
+    one = [row for row in many if row[2] == "aa"]
+    assert in_known_language(spark.createDataFrame([*one, other], SCHEMA)).count() == len(one) + 1
 
 
 def test_unlabelled_language_with_the_same_alphabet_is_dropped(spark, sf001):
