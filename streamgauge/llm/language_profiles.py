@@ -14,7 +14,7 @@ of a document's sum is taken as that of orthogonal run vectors.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -83,6 +83,23 @@ def _cosines(found: list[tuple[np.ndarray, np.ndarray]], by: np.ndarray) -> np.n
     return cosines
 
 
+def _text_cosines(texts: Iterable[str | None], by: np.ndarray, most_runs: int = 500_000) -> tuple[np.ndarray, np.ndarray]:
+    """The cosines of each text with each column of ``by``, and its number of runs.
+
+    Texts are compared in groups of about ``most_runs`` runs, so that memory
+    doesn't grow with the number of texts.
+    """
+    cosines, sizes, found, held = [np.empty((0, by.shape[1]))], [], [], 0
+    for text in texts:
+        found.append(letter_runs(text))
+        sizes.append(found[-1][1].sum())
+        held += len(found[-1][0])
+        if held >= most_runs:
+            cosines.append(_cosines(found, by))
+            found, held = [], 0
+    return np.concatenate([*cosines, _cosines(found, by)]), np.array(sizes, np.int64)
+
+
 def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     """The prototype of each language in ``labelled`` (text, lang); rows without a lang teach nothing."""
     return _scaled(_language_sums(labelled))
@@ -101,7 +118,8 @@ def _language_sums(labelled: DataFrame) -> dict[str, np.ndarray]:
 
     def count(frames):
         for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
+            # In slices, so that few runs are held at once; Spark adds the counts up before its shuffle.
+            for (lang, _), texts in frame.groupby(["lang", np.arange(len(frame)) // 1000])["text"]:
                 found = [letter_runs(text) for text in texts]
                 runs, at = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([c for _, c in found]), len(runs))
@@ -138,12 +156,11 @@ def language_of(prototypes: dict[str, np.ndarray]) -> Callable[[Column], Column]
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-        found = [letter_runs(text) for text in texts]
-        full = np.array([len(runs) > 0 for runs, _ in found], bool)
-        if by is not None and full.any():
-            cosines = _cosines(found, by)[full]
-            best[full] = cosines.argmax(axis=1)
-            score[full] = np.clip(cosines.max(axis=1), 0, 1)
+        if by is not None:
+            cosines, runs = _text_cosines(texts, by)
+            full = runs > 0
+            best[full] = cosines[full].argmax(axis=1)
+            score[full] = np.clip(cosines[full].max(axis=1), 0, 1)
         return pd.DataFrame({"lang_pred": names[best], "score": score})
 
     return predict
@@ -171,14 +188,15 @@ def _scores_by_length(labelled: DataFrame, prototypes: dict[str, np.ndarray]) ->
 
     def score(frames):
         for frame in frames:
-            texts = [(text[:n], lang) for text, lang in zip(frame["text"], frame["lang"], strict=True) for n in (*BEGINNINGS, None) if n is None or n < len(text)]
-            found = [(letter_runs(text), names.index(lang)) for text, lang in texts]
-            found = [x for x in found if len(x[0][0])]
-            if found:
-                cosines = _cosines([x for x, _ in found], by)
-                size = np.log2([counts.sum() for (_, counts), _ in found]).round().astype(int)
+            for n in (*BEGINNINGS, None):
+                texts = frame if n is None else frame[frame["text"].str.len() > n]
+                cosines, runs = _text_cosines((text[:n] for text in texts["text"]), by)
+                own, cosines = texts["lang"].map(names.index).to_numpy(int)[runs > 0], cosines[runs > 0]
+                if not len(own):
+                    continue
+                size = np.log2(runs[runs > 0]).round().astype(int)
                 known = cosines.max(axis=1)
-                cosines[np.arange(len(found)), [own for _, own in found]] = -1
+                cosines[np.arange(len(own)), own] = -1
                 for kind, best in (("known", known), ("strange", cosines.max(axis=1))):
                     rows = pd.DataFrame({"kind": kind, "size": size, "score": (np.clip(best, 0, 1) * 100).astype(int)})
                     yield rows.value_counts().rename("n").reset_index()
@@ -228,9 +246,8 @@ def in_known_language(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        found = [letter_runs(text) for text in texts]
-        runs = np.array([counts.sum() for _, counts in found], float)
+        cosines, runs = _text_cosines(texts, by)
         least = np.interp(np.log2(np.maximum(runs, 1)), sizes, [cuts[x] for x in sizes])
-        return pd.Series((runs > 0) & (np.clip(_cosines(found, by).max(axis=1), 0, 1) >= least))
+        return pd.Series((runs > 0) & (np.clip(cosines.max(axis=1), 0, 1) >= least))
 
     return docs.where(known("text"))

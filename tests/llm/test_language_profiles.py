@@ -1,8 +1,15 @@
 """Language profiles: held-out accuracy, odd texts and empty tables."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from streamgauge.llm.language_profiles import document_languages, in_known_language, language_of, learn_prototypes
+from streamgauge.llm.language_profiles import (
+    _text_cosines,
+    document_languages,
+    in_known_language,
+    language_of,
+    learn_prototypes,
+)
 
 SCHEMA = "doc_id long, text string, lang string, score double"
 # Two made-up languages with different letters.
@@ -27,6 +34,15 @@ def test_odd_texts(spark):
     assert all(0 <= r.x.score <= 1 for r in found)
 
 
+def test_groups_of_texts_change_no_cosine():
+    by = np.random.default_rng(3).normal(size=(2048, 2)).astype(np.float32)
+    texts = ["abc def", None, "", "12", "some more words", "é", "words " * 50]
+    (alone, sizes), (together, same) = _text_cosines(texts, by, most_runs=1), _text_cosines(texts, by)
+    assert np.allclose(alone, together, atol=1e-6) and (sizes == same).all()
+    assert [size > 0 for size in sizes] == [True, False, False, False, True, True, True]
+    assert _text_cosines([], by)[0].shape == (0, 2)
+
+
 def test_nothing_learned_and_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert learn_prototypes(none) == {}
