@@ -27,8 +27,10 @@ GEAR = np.random.default_rng(1).integers(0, 2**32, 256, dtype=np.uint32)
 SHORTEST, LONGEST, CUT_BITS = 16, 128, 4
 #: Candidate documents are marked in so many bits. Documents that share a bit are searched needlessly, which costs time only.
 MARKS = 1 << 26
-#: Has Spark delete a query's shuffle files once it ends, so that those of the chunks and of the word runs don't add up.
+#: Has Spark delete a query's shuffle files once it ends, so that those of successive steps don't add up.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Word runs are compared in so many parts by their hash, one after another: only one part's shuffle files are on disk at a time.
+PARTS = 4
 #: An odd factor and its inverse, for rolling hashes modulo 2**64.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
@@ -115,31 +117,52 @@ def word_runs(text: str, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return chars[starts[: len(runs)]], chars[ends[length - 1 :]], runs.view(np.int64)
 
 
+def _freeing_session(spark: SparkSession) -> SparkSession:
+    """A session of its own that frees shuffle files, so that the setting touches no other query."""
+    session = spark.newSession()
+    session.conf.set(FREE_SHUFFLES, "true")
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return session
+
+
 def _candidates(docs: DataFrame, least_words: int) -> np.ndarray:
     """Marks of the documents in which successive chunks that other documents have too hold ``least_words``."""
     spark = docs.sparkSession
     folder = run_folder(spark, "chunks")
     text_chunks(docs).write.parquet(folder)
-    chunks = spark.read.parquet(folder)
+    chunks = _freeing_session(spark).read.parquet(folder)
     seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
     again = chunks.join(seen.where("first_doc_id < last_doc_id").select("digest"), "digest").select("doc_id", "place", "n_words")
     island = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     runs = again.withColumn("run", island).groupBy("doc_id", "run").agg(F.sum("n_words").alias("n_words"))
     marks = runs.where(F.col("n_words") >= least_words).select(_mark().alias("mark"))
     found = np.zeros((MARKS // 32768, 4096), np.uint8)
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:  # the setting counts when a DataFrame is made
-        parts = marks.groupBy(F.expr("mark div 32768").alias("part"))
-        rows = parts.agg(F.expr("bitmap_construct_agg(mark % 32768)").alias("bits")).collect()
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+    parts = marks.groupBy(F.expr("mark div 32768").alias("part"))
+    rows = parts.agg(F.expr("bitmap_construct_agg(mark % 32768)").alias("bits")).collect()
     remove_run_folder(spark, folder)
     for part, bits in rows:
         found[part] = np.frombuffer(bits, np.uint8)
     return found.reshape(-1)
 
 
+def _met_before(runs: DataFrame) -> DataFrame:
+    """The rows of ``runs`` whose words a document with a smaller doc_id has too, and the smallest such doc_id.
+
+    They are staged: each part is compared and written before the next one begins.
+    """
+    spark = runs.sparkSession
+    folder, found = run_folder(spark, "runs"), run_folder(spark, "met-runs")
+    runs.write.parquet(folder)
+    staged = _freeing_session(spark).read.parquet(folder)
+    for number in range(PARTS):
+        part = staged.where(F.pmod("words", F.lit(PARTS)) == number)
+        seen = part.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+        again = part.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "words")
+        again.where("first_doc_id < doc_id").drop("words").write.mode("append").parquet(found)
+    remove_run_folder(spark, folder)
+    return spark.read.parquet(found)
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """(doc_id, start, end, n_words, first_doc_ids): passages that documents with a smaller doc_id have too.
 
@@ -172,11 +195,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
                 )
 
     runs = _full(docs).withColumn("mark", _mark()).mapInPandas(search, "doc_id long, text_id long, place int, span long, words long")
-    seen = runs.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    again = runs.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "words").where("first_doc_id < doc_id").drop("words")
     # Successive places have the same distance from their rank.
     island = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id", "text_id").orderBy("place"))
-    passages = again.withColumn("run", island).groupBy("doc_id", "text_id", "run").agg(
+    passages = _met_before(runs).withColumn("run", island).groupBy("doc_id", "text_id", "run").agg(
         F.shiftright(F.min("span"), 32).cast("int").alias("start"),
         F.max("span").bitwiseAND(0xFFFFFFFF).cast("int").alias("end"),
         (F.max("place") - F.min("place") + least_words).cast("long").alias("n_words"),

@@ -1,10 +1,11 @@
 """Content-defined chunks and repeated passages (all texts are made up for the tests)."""
 
 import random
+import re
 
 import numpy as np
 
-from streamgauge.llm.repeated_passages import GEAR, LONGEST, SHORTEST, chunk_ends, repeated_passages, text_chunks
+from streamgauge.llm.repeated_passages import FREE_SHUFFLES, GEAR, LONGEST, SHORTEST, chunk_ends, repeated_passages, text_chunks
 
 SCHEMA = "doc_id long, text string, start string"
 RNG = random.Random(4)
@@ -65,3 +66,26 @@ def test_passages_have_their_exact_extent_and_fifty_words(spark):
     found = {r.doc_id: (r.start, r.end, r.n_words, r.first_doc_ids) for r in found}
     assert found.items() <= expected.items()
     assert len(found) >= 0.95 * len(expected)
+
+
+def test_all_documents_against_brute_force(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    first, expected = {}, {}
+    for doc_id in sorted(texts):
+        found = re.findall(r"[^\x20\x09-\x0D]+", texts[doc_id])
+        runs = [tuple(found[i : i + 50]) for i in range(len(found) - 49)]
+        met = [first.setdefault(hash(run), doc_id) < doc_id for run in runs]
+        if any(met):
+            expected[doc_id] = sum(49 * (here and not before) + here for before, here in zip([False, *met], met, strict=False))
+    counted = {}
+    for row in repeated_passages(spark.read.parquet(f"{sf001}/documents.parquet")).collect():
+        counted[row.doc_id] = counted.get(row.doc_id, 0) + row.n_words
+    assert len(expected) > 50
+    assert counted.items() <= expected.items()
+    assert len(counted) >= 0.99 * len(expected)
+
+
+def test_session_settings_stay(spark):
+    before = spark.conf.get(FREE_SHUFFLES)
+    repeated_passages(spark.createDataFrame([(1, words(80), "")], SCHEMA)).collect()
+    assert spark.conf.get(FREE_SHUFFLES) == before == "false"
