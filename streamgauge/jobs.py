@@ -28,6 +28,7 @@ from streamgauge.operators import (
     reports,
     sales,
     similarity,
+    traffic,
 )
 from streamgauge.operators import samples as samples_ops
 from streamgauge.plans import backtests, maintenance
@@ -562,6 +563,10 @@ def creator_click_forecast_job(spark, sf_dir) -> DataFrame:
     return delivery.click_forecast(src.table("campaign_log"), src.table("tracking"), DEFAULT_AS_OF)
 
 
+def invalid_traffic_detection_job(spark, sf_dir) -> DataFrame:
+    return traffic.suspicious_creators(_sources(spark, sf_dir), DEFAULT_AS_OF)
+
+
 def category_affinity_job(spark, sf_dir) -> DataFrame:
     return affinity.category_affinity(_sources(spark, sf_dir), DEFAULT_AS_OF)
 
