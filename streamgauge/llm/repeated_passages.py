@@ -153,12 +153,17 @@ def _met_before(runs: DataFrame) -> DataFrame:
     spark = runs.sparkSession
     folder, found = run_folder(spark, "runs"), run_folder(spark, "met-runs")
     runs.write.parquet(folder)
-    staged = _freeing_session(spark).read.parquet(folder)
+    session = _freeing_session(spark)
+    staged = session.read.parquet(folder)
     for number in range(PARTS):
         part = staged.where(F.pmod("words", F.lit(PARTS)) == number)
         seen = part.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        again = part.join(seen.where("first_doc_id < last_doc_id").drop("last_doc_id"), "words")
-        again.where("first_doc_id < doc_id").drop("words").write.mode("append").parquet(found)
+        # Written first: adaptive execution splits very frequent words only in a join without an aggregation below it.
+        shared = run_folder(spark, "shared-runs")
+        seen.where("first_doc_id < last_doc_id").drop("last_doc_id").write.parquet(shared)
+        again = part.join(session.read.parquet(shared), "words").where("first_doc_id < doc_id").drop("words")
+        again.write.mode("append").parquet(found)
+        remove_run_folder(spark, shared)
     remove_run_folder(spark, folder)
     return spark.read.parquet(found)
 
