@@ -130,15 +130,20 @@ def _candidates(docs: DataFrame, least_words: int) -> np.ndarray:
     spark = docs.sparkSession
     folder = run_folder(spark, "chunks")
     text_chunks(docs).write.parquet(folder)
-    chunks = _freeing_session(spark).read.parquet(folder)
+    session = _freeing_session(spark)
+    chunks = session.read.parquet(folder)
     seen = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    again = chunks.join(seen.where("first_doc_id < last_doc_id").select("digest"), "digest").select("doc_id", "place", "n_words")
+    # Written first: adaptive execution splits very frequent keys only in a join without an aggregation below it.
+    shared = run_folder(spark, "shared-chunks")
+    seen.where("first_doc_id < last_doc_id").select("digest").write.parquet(shared)
+    again = chunks.join(session.read.parquet(shared), "digest").select("doc_id", "place", "n_words")
     island = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     runs = again.withColumn("run", island).groupBy("doc_id", "run").agg(F.sum("n_words").alias("n_words"))
     marks = runs.where(F.col("n_words") >= least_words).select(_mark().alias("mark"))
     found = np.zeros((MARKS // 32768, 4096), np.uint8)
     parts = marks.groupBy(F.expr("mark div 32768").alias("part"))
     rows = parts.agg(F.expr("bitmap_construct_agg(mark % 32768)").alias("bits")).collect()
+    remove_run_folder(spark, shared)
     remove_run_folder(spark, folder)
     for part, bits in rows:
         found[part] = np.frombuffer(bits, np.uint8)
@@ -158,7 +163,7 @@ def _met_before(runs: DataFrame) -> DataFrame:
     for number in range(PARTS):
         part = staged.where(F.pmod("words", F.lit(PARTS)) == number)
         seen = part.groupBy("words").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        # Written first: adaptive execution splits very frequent words only in a join without an aggregation below it.
+        # Written first, as above.
         shared = run_folder(spark, "shared-runs")
         seen.where("first_doc_id < last_doc_id").drop("last_doc_id").write.parquet(shared)
         again = part.join(session.read.parquet(shared), "words").where("first_doc_id < doc_id").drop("words")
