@@ -217,7 +217,8 @@ def poll_quality(sources: Sources) -> DataFrame:
     ``unknown_category`` (not in the category table), ``null_audience``.
     The category lookup is a broadcast of the fixed dictionary; the broadcast
     lookup is a left join on the poll side, which adaptive execution can split
-    when one broadcast holds a large share of the polls.
+    when one broadcast holds a large share of the polls. It hashes the broadcast
+    ids, so that no task sorts its polls.
     """
     frames = []
     for spec in PLATFORMS.values():
@@ -225,7 +226,7 @@ def poll_quality(sources: Sources) -> DataFrame:
         known_games = categories(sources, spec).select("gameId").distinct().withColumn("_has_game", F.lit(True))
         p = (
             platform_polls(sources, spec)
-            .join(known_streams, "streamId", "left")
+            .join(known_streams.hint("shuffle_hash"), "streamId", "left")
             .join(known_games, "gameId", "left")
         )
         reason = (

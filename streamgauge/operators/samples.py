@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamgauge.config import PlatformSpec, ProfileConfig
+from streamgauge.config import PLATFORMS, PlatformSpec, ProfileConfig
 from streamgauge.functions import in_window
 from streamgauge.sources.tables import Sources
 
@@ -21,6 +21,9 @@ DEFAULT_CONFIG = ProfileConfig()
 #: Broadcast ids that every task may hold, at about 100 bytes each.
 MAX_SENT_STREAMS = 500_000
 
+#: Polls that a task writes. It sorts them in memory if the table is stored by a column.
+POLLS_IN_TASK = 1_000_000
+
 ROLLUP_COLUMNS = (
     "streamerId",
     "streamId",
@@ -47,6 +50,15 @@ def polls(sources: Sources, spec: PlatformSpec) -> DataFrame:
     return sources.table(spec.polls_table).select(*[F.col(src).alias(shared) for shared, src in spec.poll_columns])
 
 
+def spread_polls(sources: Sources, rows: DataFrame) -> DataFrame:
+    """``rows``, one or so for each poll of both platforms, in tasks of about ``POLLS_IN_TASK`` rows.
+
+    The polls of one busy broadcast go to many tasks.
+    """
+    landed = sum(polls(sources, spec).count() for spec in PLATFORMS.values())
+    return rows.repartition(landed // POLLS_IN_TASK + 1, "platform", "streamId", "viewer", "gameId", "time")
+
+
 def categories(sources: Sources, spec: PlatformSpec) -> DataFrame:
     """The platform's category dictionary as (gameId, gameName, gameNameKr)."""
     return sources.table(spec.categories_table).select(
