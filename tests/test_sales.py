@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamgauge import jobs
 from streamgauge.operators import outages, sales, sales_sql, similarity
@@ -53,11 +54,19 @@ def test_similar_creators_equal_all_pairs(spark):
     targets = spark.createDataFrame([(name, f"s-{name}") for name in [*mixes, "silent"]], "creatorId string, streamerId string")
     shares = [(f"s-{name}", game, polls / sum(mix.values())) for name, mix in mixes.items() for game, polls in mix.items()]
     shares = spark.createDataFrame(shares, "streamerId string, gameId string, share double")
-    found = similarity.similar_creators(targets, shares, block_bits=3)
+    found = similarity.similar_creators(targets, shares, part_bits=3)
     assert {(r[0], r[1], r[2], round(r[3], 9)) for r in found.collect()} == closest(mixes)
     assert similarity.similar_creators(targets.limit(0), shares).count() == 0
 
 
+def test_pairs_of_parts_are_compared_in_many_tasks(spark):
+    parts = spark.range(12).repartition(1)
+    pairs = similarity._every_two(parts.toDF("part_a"), parts.toDF("part_b"), 12)
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 12 * 11
+    assert max(sizes) < 10
+
+
 def test_free_audience_is_judged_by_own_ticks(spark):
     minutes = timedelta(minutes=1)
     src = sources(
