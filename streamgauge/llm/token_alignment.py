@@ -2,10 +2,8 @@
 
 Both tokenizers cut the same bytes, so their tokens are lined up by where they
 end. Between two places where both have a token end lies a group: the smallest
-stretch that both cover with whole tokens. Mostly one token stands against one.
-Such stretches are jumped over: the two lists of ends are compared at the current
-shift between them, over lengths that double while they agree. Only where they
-differ does the search go token by token, which also gives the new shift.
+stretch that both cover with whole tokens. Both lists of ends are marked on the
+bytes of the text; bytes with two marks are the common ends.
 
 The tokens that end a group are linked. How often two ids are linked over the
 whole corpus tells which entry of one vocabulary stands for which of the other.
@@ -32,32 +30,15 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 HALF = 32
 
 
-def group_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def group_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either list lie before each common end, in order.
 
     ``a`` and ``b`` hold the rising ends of tokens that cover the same bytes.
     """
-    starts, shifts, sizes, i, j = [], [], [], 0, 0
-    while i < len(a):
-        while a[i] != b[j]:
-            if a[i] < b[j]:
-                i += 1
-            else:
-                j += 1
-        start, step = i, 1
-        while i + step <= len(a) and a[i : i + step] == b[j : j + step]:
-            i, j, step = i + step, j + step, step * 2
-        while step > 1:  # the stretch ends within the last probe
-            step //= 2
-            if i + step <= len(a) and a[i : i + step] == b[j : j + step]:
-                i, j = i + step, j + step
-        starts.append(start)
-        shifts.append(j - i)
-        sizes.append(i - start)
-    sizes = np.array(sizes, np.int64)
-    within = np.arange(1, sizes.sum() + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    a_cuts = np.repeat(np.array(starts, np.int64), sizes) + within
-    return a_cuts, a_cuts + np.repeat(np.array(shifts, np.int64), sizes)
+    sides = np.zeros(a[-1] + 1, np.int8)
+    sides[a] = 1
+    sides[b] += 1
+    return np.flatnonzero(sides[a] == 2) + 1, np.flatnonzero(sides[b] == 2) + 1
 
 
 class Vocabulary:
@@ -105,7 +86,7 @@ class Aligner:
         if ids is None:
             return None
         a, b = (np.frombuffer(x, "<u4").astype(np.int64) for x in ids)
-        a_cuts, b_cuts = group_ends(self.a.ends(a).tolist(), self.b.ends(b).tolist())
+        a_cuts, b_cuts = group_ends(self.a.ends(a), self.b.ends(b))
         return self._write(a, b, a_cuts, b_cuts), a[a_cuts - 1] << HALF | b[b_cuts - 1], len(a), len(b)
 
     def _encoded(self, text: str) -> tuple[bytes, bytes] | None:
